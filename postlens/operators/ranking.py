@@ -9,8 +9,11 @@ and a tiny table of per-partition row counts supplies each partition's
 offset.  The offsets table has one row per partition, so broadcasting it is
 always safe.
 
-The order columns must identify rows uniquely, which makes the order, and so
-every position, the same if a task is recomputed.
+The order columns must identify rows uniquely.  Range bounds are sampled
+from the input, whose order after a shuffle is not fixed, so the tagged
+table is checkpointed to the shared work folder once: the per-partition
+counts and the final positions then read the same partitions, and lost
+executors cannot change them.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.session import default_parallelism
+from postlens.session import default_parallelism, reliable_checkpoint
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -33,7 +36,7 @@ def dense_positions(
 ) -> DataFrame:
     """Add ``out_col``: the row's 0-based position in ascending ``order``."""
     parts = partitions or default_parallelism(df.sparkSession)
-    tagged = (
+    tagged = reliable_checkpoint(
         df.repartitionByRange(parts, *order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())

@@ -345,3 +345,105 @@ def k_sweep_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     points.unpersist()
     return spark.createDataFrame(rows, "k int, wssse double, silhouette double")
 
+
+
+# --- streaming --------------------------------------------------------------
+#
+# Each streaming query reads posts.parquet of the folder as a stream,
+# processes everything available and returns its result once the whole
+# table has arrived.  Progress is kept below the work folder, keyed by the
+# input folder, so a rerun resumes instead of counting rows twice.
+
+
+def _stream_base(spark: SparkSession, tables_dir: str, name: str) -> str:
+    import hashlib
+
+    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{workspace_dir(spark)}/streams/{name}-{key}"
+
+
+def _posts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postlens.streaming.source import posts_stream
+
+    schema = _posts(spark, tables_dir).schema
+    return posts_stream(spark, tables_dir, schema, file_glob="posts.parquet")
+
+
+def _sample_stream(spark: SparkSession, tables_dir: str, kmeans_k: int | None = None):
+    from postlens.streaming.jobs import SampleStream
+
+    name = "sample-kmeans" if kmeans_k else "sample"
+    job = SampleStream(
+        spark,
+        _stream_base(spark, tables_dir, name),
+        _posts(spark, tables_dir).schema,
+        labels=_table(spark, tables_dir, "post_clusters"),
+        kmeans_k=kmeans_k,
+    )
+    return job.run(_posts_stream(spark, tables_dir))
+
+
+def streaming_user_post_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running non-null caption counts per user, final state."""
+    from postlens.streaming.jobs import user_post_counts_stream
+
+    return user_post_counts_stream(
+        _posts_stream(spark, tables_dir), _stream_base(spark, tables_dir, "user_post_counts")
+    )
+
+
+def streaming_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users reported once their count reaches 25, with final counts."""
+    from postlens.streaming.jobs import user_post_counts_stream
+
+    return user_post_counts_stream(
+        _posts_stream(spark, tables_dir),
+        _stream_base(spark, tables_dir, "active_users"),
+        min_posts=cohort.DEFAULT_MIN_POSTS,
+    )
+
+
+def streaming_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct account rows, maintained as posts arrive."""
+    from postlens.streaming.jobs import accounts_stream
+
+    return accounts_stream(
+        _posts_stream(spark, tables_dir), _stream_base(spark, tables_dir, "accounts")
+    )
+
+
+def streaming_active_user_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sample rows, each emitted once when its user qualifies or later."""
+    return _sample_stream(spark, tables_dir).sample_rows()
+
+
+def streaming_sample_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct account rows of the sample with final caption counts."""
+    return _sample_stream(spark, tables_dir).sample_accounts()
+
+
+def streaming_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dictionary word counts of the sample, kept up to date."""
+    return _sample_stream(spark, tables_dir).word_counts()
+
+
+def streaming_cluster_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-label profile word counts of the sample, kept up to date."""
+    return _sample_stream(spark, tables_dir).cluster_word_counts()
+
+
+def streaming_cluster_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nearest given centre of every arriving non-blank post."""
+    from postlens.streaming.jobs import cluster_assignment_stream
+
+    return cluster_assignment_stream(
+        _posts_stream(spark, tables_dir),
+        _table(spark, tables_dir, "centres"),
+        _stream_base(spark, tables_dir, "cluster_assignment"),
+    )
+
+
+def streaming_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """k=8 centres of the sample's token vectors, updated per batch with
+    older posts weighted down."""
+    return _sample_stream(spark, tables_dir, kmeans_k=8).centres()

@@ -80,6 +80,28 @@ def centres_long(spark: SparkSession, model, terms: list[str]) -> DataFrame:
     return spark.createDataFrame(rows, "cluster int, term string, weight double")
 
 
+def prepare_fit_input(docs_with_features: DataFrame) -> DataFrame:
+    """Documents in a fixed order, persisted, ready for repeated fits.
+
+    Raises :class:`EmptySampleError` when there is nothing to cluster.
+    """
+    fit_input = ordered_for_fit(
+        docs_with_features.select(*DOC_KEY, "copies", "features"), DOC_KEY
+    ).persist()
+    if fit_input.limit(1).count() == 0:
+        fit_input.unpersist()
+        raise EmptySampleError("the sample is empty; nothing to cluster")
+    return fit_input
+
+
+def fit_prepared_centres(
+    fit_input: DataFrame, terms: list[str], k: int = DEFAULT_K, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Fit k-means on prepared documents; final centres in long form."""
+    model = fit_kmeans(fit_input, k=k, seed=seed)
+    return reliable_checkpoint(centres_long(fit_input.sparkSession, model, terms))
+
+
 def fit_document_centres(
     docs_with_features: DataFrame,
     terms: list[str],
@@ -87,26 +109,61 @@ def fit_document_centres(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Fit k-means on documents and return the final centres in long form."""
-    fit_input = ordered_for_fit(docs_with_features.select(*DOC_KEY, "copies", "features"), DOC_KEY)
-    fit_input = fit_input.persist()
+    _check_k(k)
+    fit_input = prepare_fit_input(docs_with_features)
     try:
-        if fit_input.limit(1).count() == 0:
-            raise EmptySampleError("the sample is empty; nothing to cluster")
-        model = fit_kmeans(fit_input, k=k, seed=seed)
+        return fit_prepared_centres(fit_input, terms, k=k, seed=seed)
     finally:
         fit_input.unpersist()
-    return reliable_checkpoint(centres_long(docs_with_features.sparkSession, model, terms))
 
 
-def score_centres(docs: DataFrame, doc_terms: DataFrame, centres: DataFrame, k: int) -> DataFrame:
+def vector_silhouette(fit_input: DataFrame, labelled: DataFrame) -> float | None:
+    """Mean silhouette (squared Euclidean) with MLlib's linear-time
+    evaluator.  Each document is repeated ``copies`` times so repeated
+    sample rows are separate members of their cluster.  None when fewer
+    than two clusters are populated."""
+    from pyspark.ml.evaluation import ClusteringEvaluator
+
+    if labelled.select("cluster").distinct().limit(2).count() < 2:
+        return None
+    data = fit_input.select(*DOC_KEY, "features").join(
+        labelled.select(*DOC_KEY, "copies", F.col("cluster").cast("double").alias("label")),
+        DOC_KEY,
+    )
+    rows = data.select(
+        "features",
+        "label",
+        F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("_c"),
+    )
+    evaluator = ClusteringEvaluator(
+        featuresCol="features",
+        predictionCol="label",
+        metricName="silhouette",
+        distanceMeasure="squaredEuclidean",
+    )
+    return float(evaluator.evaluate(rows))
+
+
+def score_centres(
+    docs: DataFrame,
+    doc_terms: DataFrame,
+    centres: DataFrame,
+    k: int,
+    fit_input: DataFrame | None = None,
+) -> DataFrame:
     """``(k, clusters, wssse, silhouette)`` of a centre table, each row
-    labelled by its nearest centre."""
+    labelled by its nearest centre.  With ``fit_input`` (the documents'
+    vector column) the silhouette uses MLlib's evaluator; otherwise the
+    long-form computation."""
     labelled = vectors.nearest_centres(docs, doc_terms, centres).persist()
     try:
         wssse = labelled.agg(F.sum(F.col("distance") * F.col("copies")).alias("w")).first()["w"]
-        sil = vectors.mean_silhouette(
-            vectors.point_silhouettes(labelled, docs, doc_terms)
-        ).first()["silhouette"]
+        if fit_input is not None:
+            sil = vector_silhouette(fit_input, labelled)
+        else:
+            sil = vectors.mean_silhouette(
+                vectors.point_silhouettes(labelled, docs, doc_terms)
+            ).first()["silhouette"]
         clusters = centres.select("cluster").distinct().count()
     finally:
         labelled.unpersist()
@@ -169,17 +226,52 @@ def nearest_point_centres(points: DataFrame, centres: list[list[float]]) -> Data
     return points.select("id", label.alias("cluster"), value.alias("distance"))
 
 
+def prepare_points(points: DataFrame) -> DataFrame:
+    """Points as vectors in a fixed order, persisted for repeated fits."""
+    fit_input = ordered_for_fit(point_vectors(points), ["id"]).persist()
+    if fit_input.limit(1).count() == 0:
+        fit_input.unpersist()
+        raise EmptySampleError("no points to cluster")
+    return fit_input
+
+
+def fit_prepared_points(fit_input: DataFrame, points: DataFrame, k: int, seed: int = DEFAULT_SEED):
+    """Fit k-means on prepared points; returns (centres, labelled points)."""
+    model = fit_kmeans(fit_input, k=k, seed=seed, weight_col=None)
+    centres = [list(map(float, c)) for c in model.clusterCenters()]
+    return centres, nearest_point_centres(points, centres)
+
+
 def fit_points(points: DataFrame, k: int = DEFAULT_K, seed: int = DEFAULT_SEED):
     """Fit k-means on ``feature_points``; returns (centres, labelled points)."""
-    fit_input = ordered_for_fit(point_vectors(points), ["id"]).persist()
+    _check_k(k)
+    fit_input = prepare_points(points)
     try:
-        if fit_input.limit(1).count() == 0:
-            raise EmptySampleError("no points to cluster")
-        model = fit_kmeans(fit_input, k=k, seed=seed, weight_col=None)
+        return fit_prepared_points(fit_input, points, k, seed)
     finally:
         fit_input.unpersist()
-    centres = [list(map(float, c)) for c in model.clusterCenters()]
-    return centres, nearest_point_centres(points, centres)
+
+
+def point_sweep(points: DataFrame, k_from: int = 2, k_to: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
+    """``(k, wssse, silhouette)`` of k-means of array points for each k.
+
+    The points are ordered and persisted once for all fits.
+    """
+    spark = points.sparkSession
+    fit_input = prepare_points(points)
+    rows = []
+    try:
+        for k in range(k_from, k_to + 1):
+            _check_k(k)
+            _centres, labelled = fit_prepared_points(fit_input, points, k, seed)
+            labelled = labelled.persist()
+            w = labelled.agg(F.sum("distance").alias("w")).first()["w"]
+            s = point_silhouette(labelled, fit_input)
+            labelled.unpersist()
+            rows.append((k, float(w or 0.0), s))
+    finally:
+        fit_input.unpersist()
+    return spark.createDataFrame(rows, "k int, wssse double, silhouette double")
 
 
 def point_clusters(points: DataFrame, k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -198,14 +290,15 @@ def point_clusters(points: DataFrame, k: int = DEFAULT_K, seed: int = DEFAULT_SE
     )
 
 
-def point_silhouette(labelled_points: DataFrame, points: DataFrame) -> float | None:
-    """Mean silhouette (squared Euclidean) of labelled array points; None
-    when fewer than two clusters are populated."""
+def point_silhouette(labelled_points: DataFrame, vector_points: DataFrame) -> float | None:
+    """Mean silhouette (squared Euclidean) of labelled points; ``vector_points``
+    holds ``(id, features)`` vectors.  None when fewer than two clusters are
+    populated."""
     from pyspark.ml.evaluation import ClusteringEvaluator
 
     if labelled_points.select("cluster").distinct().limit(2).count() < 2:
         return None
-    data = point_vectors(points).join(labelled_points.select("id", "cluster"), "id")
+    data = vector_points.join(labelled_points.select("id", "cluster"), "id")
     evaluator = ClusteringEvaluator(
         featuresCol="features",
         predictionCol="cluster",

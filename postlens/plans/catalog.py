@@ -333,18 +333,7 @@ def kmeans_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def k_sweep_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """WSSSE and silhouette of k-means of the numeric vectors, k = 2..20."""
-    points = _table(spark, tables_dir, "feature_points").persist()
-    rows = []
-    for k in range(2, 21):
-        _centres, labelled = kmeans.fit_points(points, k=k)
-        labelled = labelled.persist()
-        w = labelled.agg(F.sum("distance").alias("w")).first()["w"]
-        s = kmeans.point_silhouette(labelled, points)
-        labelled.unpersist()
-        rows.append((k, float(w or 0.0), s))
-    points.unpersist()
-    return spark.createDataFrame(rows, "k int, wssse double, silhouette double")
-
+    return kmeans.point_sweep(_table(spark, tables_dir, "feature_points"), 2, 20)
 
 
 # --- streaming --------------------------------------------------------------

@@ -222,19 +222,23 @@ def k_sweep(
         except Exception:
             done = set()
     terms = features.ordered_terms(corpus.vocabulary)
-    fit_docs = features.vector_column(corpus.docs, terms)
+    todo = [k for k in range(k_from, k_to + 1) if k not in done]
+    for k in todo:
+        kmeans._check_k(k)
+    fit_input = kmeans.prepare_fit_input(features.vector_column(corpus.docs, terms))
     results = []
-    for k in range(k_from, k_to + 1):
-        if k in done:
-            continue
-        centres = kmeans.fit_document_centres(fit_docs, terms, k=k, seed=seed)
-        score = kmeans.score_centres(corpus.docs, corpus.doc_terms, centres, k).select(
+    for k in todo:
+        centres = kmeans.fit_prepared_centres(fit_input, terms, k=k, seed=seed)
+        score = kmeans.score_centres(
+            corpus.docs, corpus.doc_terms, centres, k, fit_input=fit_input
+        ).select(
             "k", "wssse", "silhouette"
         )
         if progress_path:
             score.write.mode("overwrite").parquet(f"{progress_path}/score-k{k:04d}")
         else:
             results.append(score)
+    fit_input.unpersist()
     if progress_path:
         scores = spark.read.parquet(f"{progress_path}/*").select("k", "wssse", "silhouette")
         scores = scores.filter(F.col("k").between(k_from, k_to))

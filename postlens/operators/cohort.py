@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.text import is_nonblank
 from postlens.operators.joins import join_split_hot_keys
-from postlens.session import default_parallelism
+from postlens.session import default_parallelism, materialize
 from postlens.sources.posts import (
     POST_LEVEL_COLUMNS,
     REQUIRED_POST_COLUMNS,
@@ -51,7 +51,11 @@ def active_user_posts(posts: DataFrame, min_posts: int = DEFAULT_MIN_POSTS) -> D
     """The sample: ``image_count`` followed by every posts column, one row per
     qualifying posts row (repeats stay)."""
     require_columns(posts, REQUIRED_POST_COLUMNS)
-    active = active_users(posts, min_posts).filter(F.col("username").isNotNull())
+    # One row per user, read three times below (total, hot and cold keys):
+    # materialised once so the caption column is scanned once for counting.
+    active = materialize(
+        active_users(posts, min_posts).filter(F.col("username").isNotNull())
+    )
     candidates = nonblank_posts(posts).filter(F.col("username").isNotNull())
     joined = join_split_hot_keys(
         candidates,

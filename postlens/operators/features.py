@@ -29,10 +29,16 @@ DOC_KEY = ["id", "text_key"]
 
 
 def sample_documents(sample: DataFrame) -> DataFrame:
-    """``(id, text_key, desc_image, copies)``: distinct captions per id."""
-    return sample.groupBy("id", F.xxhash64("desc_image").alias("text_key")).agg(
-        F.first("desc_image").alias("desc_image"),
-        F.count(F.lit(1)).alias("copies"),
+    """``(id, text_key, desc_image, copies)``: distinct captions per id.
+
+    Grouping on the caption itself keeps the de-duplication exact and a
+    hash aggregation (no sort of the text); ``text_key`` is then a short
+    join key derived from the caption.
+    """
+    return (
+        sample.groupBy("id", "desc_image")
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .select("id", F.xxhash64("desc_image").alias("text_key"), "desc_image", "copies")
     )
 
 

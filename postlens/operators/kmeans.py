@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from postlens.operators import vectors
 from postlens.operators.features import DOC_KEY
-from postlens.session import default_parallelism, reliable_checkpoint
+from postlens.session import default_parallelism, materialize
 
 DEFAULT_K = 8
 DEFAULT_SEED = 42
@@ -99,7 +99,7 @@ def fit_prepared_centres(
 ) -> DataFrame:
     """Fit k-means on prepared documents; final centres in long form."""
     model = fit_kmeans(fit_input, k=k, seed=seed)
-    return reliable_checkpoint(centres_long(fit_input.sparkSession, model, terms))
+    return materialize(centres_long(fit_input.sparkSession, model, terms))
 
 
 def fit_document_centres(
@@ -186,19 +186,22 @@ def lloyd_from_centres(
     lowest label) and moves each centre to the mean of its rows; a centre
     with no rows stays.  Stops after ``max_steps`` steps or after the first
     step in which no centre moves by more than ``tolerance``.  Centres are
-    checkpointed each step so the lineage stays one step long.
+    written to the work folder each step so the lineage stays one step long.
     """
-    current = reliable_checkpoint(centres.select("cluster", "term", "weight"))
+    current = materialize(centres.select("cluster", "term", "weight"))
+    norms = vectors.doc_norms(docs, doc_terms).persist()
     for _ in range(max_steps):
-        labelled = vectors.nearest_centres(docs, doc_terms, current)
+        labelled = vectors.nearest_centres(docs, doc_terms, current, norms=norms).persist()
         means = vectors.cluster_means(labelled, docs, doc_terms)
         populated = labelled.select("cluster").distinct()
         kept = current.join(F.broadcast(populated), "cluster", "left_anti")
-        moved = reliable_checkpoint(means.unionByName(kept))
+        moved = materialize(means.unionByName(kept))
+        labelled.unpersist()
         shift = vectors.centre_shift(current, moved).agg(F.max("shift").alias("m")).first()["m"]
         current = moved
         if shift is None or shift <= tolerance:
             break
+    norms.unpersist()
     return current
 
 

@@ -11,7 +11,7 @@ always safe.
 
 The order columns must identify rows uniquely.  Range bounds are sampled
 from the input, whose order after a shuffle is not fixed, so the tagged
-table is checkpointed to the shared work folder once: the per-partition
+table is written to the shared work folder once: the per-partition
 counts and the final positions then read the same partitions, and lost
 executors cannot change them.
 """
@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.session import default_parallelism, reliable_checkpoint
+from postlens.session import default_parallelism, materialize
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -36,7 +36,7 @@ def dense_positions(
 ) -> DataFrame:
     """Add ``out_col``: the row's 0-based position in ascending ``order``."""
     parts = partitions or default_parallelism(df.sparkSession)
-    tagged = reliable_checkpoint(
+    tagged = materialize(
         df.repartitionByRange(parts, *order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())

@@ -29,8 +29,12 @@ TIE_TOLERANCE = 1e-9
 MAX_CLUSTERS = 10_000
 
 
-def _doc_norms(docs: DataFrame, doc_terms: DataFrame) -> DataFrame:
-    """``(id, text_key, copies, xx)`` for every document, zero rows included."""
+def doc_norms(docs: DataFrame, doc_terms: DataFrame) -> DataFrame:
+    """``(id, text_key, copies, xx)`` for every document, zero rows included.
+
+    Steps that run repeatedly (Lloyd iterations, sweeps) compute this once,
+    persist it and pass it in as ``norms``.
+    """
     sq = doc_terms.groupBy(*DOC_KEY).agg(F.sum(F.col("n") * F.col("n")).alias("xx"))
     return (
         docs.select(*DOC_KEY, "copies")
@@ -77,18 +81,20 @@ def _first_min(values: Column, labels: Column) -> tuple[Column, Column]:
     return label, F.element_at(values, pos.cast("int"))
 
 
-def nearest_centres(docs: DataFrame, doc_terms: DataFrame, centres: DataFrame) -> DataFrame:
+def nearest_centres(
+    docs: DataFrame, doc_terms: DataFrame, centres: DataFrame, norms: DataFrame | None = None
+) -> DataFrame:
     """``(id, text_key, copies, cluster, distance)`` for every document:
     the nearest centre by squared Euclidean distance over the union of
-    terms, ties to the lowest label."""
-    norms = centres.groupBy("cluster").agg(F.sum(F.col("weight") ** 2).alias("cc"))
-    crow = norms.orderBy("cluster").collect()
+    terms, ties to the lowest label.  ``norms`` is :func:`doc_norms` of
+    the documents, when already computed."""
+    centre_norms = centres.groupBy("cluster").agg(F.sum(F.col("weight") ** 2).alias("cc"))
+    crow = centre_norms.orderBy("cluster").collect()
     if not crow:
         raise ValueError("no centres given")
     lit = _cluster_literal(crow, ["cluster", "cc"])
-    base = _doc_norms(docs, doc_terms).join(
-        _dot_maps(doc_terms, centres, "weight"), DOC_KEY, "left"
-    )
+    norms = norms if norms is not None else doc_norms(docs, doc_terms)
+    base = norms.join(_dot_maps(doc_terms, centres, "weight"), DOC_KEY, "left")
     dist = F.transform(
         lit,
         lambda c: F.greatest(
@@ -113,7 +119,7 @@ def cluster_sums(labelled_docs: DataFrame, doc_terms: DataFrame) -> DataFrame:
 
 def cluster_sizes(labelled_docs: DataFrame, docs: DataFrame, doc_terms: DataFrame) -> DataFrame:
     """``(cluster, size, sq)``: row count and summed squared norms."""
-    norms = _doc_norms(docs, doc_terms)
+    norms = doc_norms(docs, doc_terms)
     return (
         labelled_docs.select(*DOC_KEY, "cluster")
         .join(norms, DOC_KEY)
@@ -125,10 +131,15 @@ def cluster_sizes(labelled_docs: DataFrame, docs: DataFrame, doc_terms: DataFram
     )
 
 
+def cluster_counts(labelled_docs: DataFrame) -> DataFrame:
+    """``(cluster, size)``: rows per populated cluster."""
+    return labelled_docs.groupBy("cluster").agg(F.sum("copies").alias("size"))
+
+
 def cluster_means(labelled_docs: DataFrame, docs: DataFrame, doc_terms: DataFrame) -> DataFrame:
     """``(cluster, term, weight)``: mean vector of each populated cluster,
     zero rows included in the count, nonzero weights only."""
-    sizes = cluster_sizes(labelled_docs, docs, doc_terms).select("cluster", "size")
+    sizes = cluster_counts(labelled_docs)
     return (
         cluster_sums(labelled_docs, doc_terms)
         .join(F.broadcast(sizes), "cluster")
@@ -168,7 +179,7 @@ def point_silhouettes(labelled_docs: DataFrame, docs: DataFrame, doc_terms: Data
     clusters are populated.
     """
     stats = cluster_sizes(labelled_docs, docs, doc_terms).orderBy("cluster").collect()
-    norms = _doc_norms(docs, doc_terms).drop("copies")
+    norms = doc_norms(docs, doc_terms).drop("copies")
     base = labelled_docs.select(*DOC_KEY, "copies", "cluster").join(norms, DOC_KEY)
     if len(stats) < 2:
         return base.select(

@@ -50,15 +50,21 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{workspace_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder and cut its lineage.
 
-    A reliable checkpoint survives the loss of executors, unlike a cached or
-    locally checkpointed copy, so values computed once (random seeds, fitted
-    labels) stay fixed if tasks are retried.
+    The rows are cached while the checkpoint is written, so they are
+    computed once, not once for the count and again for the write.  A
+    reliable checkpoint survives the loss of executors, so values computed
+    once (sampled range bounds, fitted labels) stay fixed if tasks are
+    retried.
     """
     workspace_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def default_parallelism(spark: SparkSession) -> int:

@@ -13,6 +13,8 @@ most, the same bound MLlib itself broadcasts on every iteration.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +34,19 @@ class EmptySampleError(ValueError):
     """Clustering was asked for on a sample with no rows."""
 
 
+@dataclass
+class FittedCentres:
+    """Centres of a fit: long-form nonzero weights and every label.
+
+    A centre can be all zeros (for instance one holding only posts whose
+    vector is empty); it then has no rows in ``table`` but is still in
+    ``labels``.
+    """
+
+    table: DataFrame
+    labels: list[int]
+
+
 def _check_k(k: int) -> None:
     if k < 2:
         raise ValueError(f"k must be at least 2, got {k}")
@@ -96,10 +111,11 @@ def prepare_fit_input(docs_with_features: DataFrame) -> DataFrame:
 
 def fit_prepared_centres(
     fit_input: DataFrame, terms: list[str], k: int = DEFAULT_K, seed: int = DEFAULT_SEED
-) -> DataFrame:
+) -> FittedCentres:
     """Fit k-means on prepared documents; final centres in long form."""
     model = fit_kmeans(fit_input, k=k, seed=seed)
-    return materialize(centres_long(fit_input.sparkSession, model, terms))
+    table = materialize(centres_long(fit_input.sparkSession, model, terms))
+    return FittedCentres(table, list(range(len(model.clusterCenters()))))
 
 
 def fit_document_centres(
@@ -107,8 +123,8 @@ def fit_document_centres(
     terms: list[str],
     k: int = DEFAULT_K,
     seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Fit k-means on documents and return the final centres in long form."""
+) -> FittedCentres:
+    """Fit k-means on documents and return the final centres."""
     _check_k(k)
     fit_input = prepare_fit_input(docs_with_features)
     try:
@@ -147,15 +163,18 @@ def vector_silhouette(fit_input: DataFrame, labelled: DataFrame) -> float | None
 def score_centres(
     docs: DataFrame,
     doc_terms: DataFrame,
-    centres: DataFrame,
+    fitted: FittedCentres,
     k: int,
     fit_input: DataFrame | None = None,
+    norms: DataFrame | None = None,
 ) -> DataFrame:
-    """``(k, clusters, wssse, silhouette)`` of a centre table, each row
+    """``(k, clusters, wssse, silhouette)`` of fitted centres, each row
     labelled by its nearest centre.  With ``fit_input`` (the documents'
     vector column) the silhouette uses MLlib's evaluator; otherwise the
     long-form computation."""
-    labelled = vectors.nearest_centres(docs, doc_terms, centres).persist()
+    labelled = vectors.nearest_centres(
+        docs, doc_terms, fitted.table, norms=norms, labels=fitted.labels
+    ).persist()
     try:
         wssse = labelled.agg(F.sum(F.col("distance") * F.col("copies")).alias("w")).first()["w"]
         if fit_input is not None:
@@ -164,7 +183,7 @@ def score_centres(
             sil = vectors.mean_silhouette(
                 vectors.point_silhouettes(labelled, docs, doc_terms)
             ).first()["silhouette"]
-        clusters = centres.select("cluster").distinct().count()
+        clusters = len(fitted.labels)
     finally:
         labelled.unpersist()
     return docs.sparkSession.createDataFrame(
@@ -189,9 +208,12 @@ def lloyd_from_centres(
     written to the work folder each step so the lineage stays one step long.
     """
     current = materialize(centres.select("cluster", "term", "weight"))
+    labels = sorted(int(r["cluster"]) for r in current.select("cluster").distinct().collect())
     norms = vectors.doc_norms(docs, doc_terms).persist()
     for _ in range(max_steps):
-        labelled = vectors.nearest_centres(docs, doc_terms, current, norms=norms).persist()
+        labelled = vectors.nearest_centres(
+            docs, doc_terms, current, norms=norms, labels=labels
+        ).persist()
         means = vectors.cluster_means(labelled, docs, doc_terms)
         populated = labelled.select("cluster").distinct()
         kept = current.join(F.broadcast(populated), "cluster", "left_anti")

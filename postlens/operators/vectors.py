@@ -82,16 +82,27 @@ def _first_min(values: Column, labels: Column) -> tuple[Column, Column]:
 
 
 def nearest_centres(
-    docs: DataFrame, doc_terms: DataFrame, centres: DataFrame, norms: DataFrame | None = None
+    docs: DataFrame,
+    doc_terms: DataFrame,
+    centres: DataFrame,
+    norms: DataFrame | None = None,
+    labels: list[int] | None = None,
 ) -> DataFrame:
     """``(id, text_key, copies, cluster, distance)`` for every document:
     the nearest centre by squared Euclidean distance over the union of
     terms, ties to the lowest label.  ``norms`` is :func:`doc_norms` of
-    the documents, when already computed."""
+    the documents, when already computed.
+
+    ``labels`` lists every centre label.  The long form has no rows for an
+    all-zero centre (a cluster of empty posts, say), so such centres exist
+    only through ``labels``; without it, the labels present in ``centres``
+    are used."""
     centre_norms = centres.groupBy("cluster").agg(F.sum(F.col("weight") ** 2).alias("cc"))
-    crow = centre_norms.orderBy("cluster").collect()
-    if not crow:
+    known = {int(r["cluster"]): float(r["cc"]) for r in centre_norms.collect()}
+    all_labels = sorted(set(known) | set(labels or []))
+    if not all_labels:
         raise ValueError("no centres given")
+    crow = [{"cluster": lab, "cc": known.get(lab, 0.0)} for lab in all_labels]
     lit = _cluster_literal(crow, ["cluster", "cc"])
     norms = norms if norms is not None else doc_norms(docs, doc_terms)
     base = norms.join(_dot_maps(doc_terms, centres, "weight"), DOC_KEY, "left")

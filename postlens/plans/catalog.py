@@ -281,14 +281,14 @@ def approx_cluster_heavy_words(spark: SparkSession, tables_dir: str) -> DataFram
 
 def kmeans_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final centres of k-means (k=8) on the sample's term vectors."""
-    return topics.fit_centres(_corpus(spark, tables_dir), k=8)
+    return topics.fit_centres(_corpus(spark, tables_dir), k=8).table
 
 
 def clustering_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of centres, WSSSE and silhouette of the k=8 fit."""
     c = _corpus(spark, tables_dir)
-    centres = topics.fit_centres(c, k=8)
-    return kmeans.score_centres(c.docs, c.doc_terms, centres, 8)
+    _fitted, scores = topics.fit_and_score(c, k=8)
+    return scores
 
 
 def kmeans_from_centres(spark: SparkSession, tables_dir: str) -> DataFrame:

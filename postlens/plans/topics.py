@@ -92,13 +92,35 @@ class Corpus:
         self._cache.clear()
 
 
-def fit_centres(corpus: Corpus, k: int = kmeans.DEFAULT_K, seed: int = kmeans.DEFAULT_SEED) -> DataFrame:
-    """Final k-means centres of the corpus vectors, in long form."""
+def fit_centres(
+    corpus: Corpus, k: int = kmeans.DEFAULT_K, seed: int = kmeans.DEFAULT_SEED
+) -> kmeans.FittedCentres:
+    """Final k-means centres of the corpus vectors."""
     terms = features.ordered_terms(corpus.vocabulary)
     docs = features.vector_column(corpus.docs, terms, cleaned=corpus.cleaned)
     return kmeans.fit_document_centres(docs, terms, k=k, seed=seed)
 
 
+def fit_and_score(
+    corpus: Corpus, k: int = kmeans.DEFAULT_K, seed: int = kmeans.DEFAULT_SEED
+) -> tuple[kmeans.FittedCentres, DataFrame]:
+    """Fit k-means and score the final centres: ``(k, clusters, wssse,
+    silhouette)``.  The vectors are prepared once for both."""
+    kmeans._check_k(k)
+    terms = features.ordered_terms(corpus.vocabulary)
+    fit_input = kmeans.prepare_fit_input(
+        features.vector_column(corpus.docs, terms, cleaned=corpus.cleaned)
+    )
+    try:
+        fitted = kmeans.fit_prepared_centres(fit_input, terms, k=k, seed=seed)
+        scores = kmeans.score_centres(
+            corpus.docs, corpus.doc_terms, fitted, k, fit_input=fit_input
+        )
+    finally:
+        fit_input.unpersist()
+    return fitted, scores
+
+
 def _require_sample(corpus: Corpus) -> None:
     if corpus.sample.limit(1).count() == 0:
         raise kmeans.EmptySampleError("the sample is empty; no user reaches the threshold")
@@ -132,8 +154,10 @@ def cluster_posts(
     kmeans._check_k(k)
     corpus = Corpus(posts, min_posts=min_posts, cleaned=cleaned)
     _require_sample(corpus)
-    centres = fit_centres(corpus, k, seed)
-    doc_labels = vectors.nearest_centres(corpus.docs, corpus.doc_terms, centres)
+    fitted = fit_centres(corpus, k, seed)
+    doc_labels = vectors.nearest_centres(
+        corpus.docs, corpus.doc_terms, fitted.table, labels=fitted.labels
+    )
     labelled = _labelled_sample(corpus, doc_labels)
     if output is None:
         return labelled
@@ -165,13 +189,14 @@ def cluster_posts_with_tokens(
     kmeans._check_k(k)
     corpus = Corpus(posts, min_posts=min_posts)
     _require_sample(corpus)
-    centres = fit_centres(corpus, k, seed)
-    doc_labels = vectors.nearest_centres(corpus.docs, corpus.doc_terms, centres)
+    fitted, scores = fit_and_score(corpus, k, seed)
+    doc_labels = vectors.nearest_centres(
+        corpus.docs, corpus.doc_terms, fitted.table, labels=fitted.labels
+    )
     labelled = _labelled_sample(corpus, doc_labels)
     rows = labelled.select(
         *posts.columns, raw_tokens("desc_image").alias("tokens"), "cluster"
     )
-    scores = kmeans.score_centres(corpus.docs, corpus.doc_terms, centres, k)
     if output is not None:
         output.write(
             {
@@ -226,11 +251,12 @@ def k_sweep(
     for k in todo:
         kmeans._check_k(k)
     fit_input = kmeans.prepare_fit_input(features.vector_column(corpus.docs, terms))
+    norms = vectors.doc_norms(corpus.docs, corpus.doc_terms).persist()
     results = []
     for k in todo:
-        centres = kmeans.fit_prepared_centres(fit_input, terms, k=k, seed=seed)
+        fitted = kmeans.fit_prepared_centres(fit_input, terms, k=k, seed=seed)
         score = kmeans.score_centres(
-            corpus.docs, corpus.doc_terms, centres, k, fit_input=fit_input
+            corpus.docs, corpus.doc_terms, fitted, k, fit_input=fit_input, norms=norms
         ).select(
             "k", "wssse", "silhouette"
         )
@@ -239,6 +265,7 @@ def k_sweep(
         else:
             results.append(score)
     fit_input.unpersist()
+    norms.unpersist()
     if progress_path:
         scores = spark.read.parquet(f"{progress_path}/*").select("k", "wssse", "silhouette")
         scores = scores.filter(F.col("k").between(k_from, k_to))

@@ -223,7 +223,8 @@ class SampleStream:
                 log.write_state("centre_weights", batch_id, weights)
                 terms.unpersist()
                 return
-        labelled = vectors.nearest_centres(docs, terms, centres)
+        labels = sorted(int(r["cluster"]) for r in weights.select("cluster").collect())
+        labelled = vectors.nearest_centres(docs, terms, centres, labels=labels)
         sums = vectors.cluster_sums(labelled, terms)
         sizes = labelled.groupBy("cluster").agg(F.sum("copies").cast("double").alias("m"))
         mass = (

@@ -216,3 +216,13 @@ def test_lloyd_from_given_centres_converges_to_means(sample, spark, fixed_labels
     assert a.keys() == b.keys()
     for key in a:
         assert a[key] == pytest.approx(b[key])
+
+
+def test_all_zero_centre_is_kept(sample, spark):
+    docs, terms = _vectors(sample)
+    # Cluster 1 is the origin: it has no long-form rows at all.
+    centres = spark.createDataFrame([(0, "cat", 1.0)], "cluster int, term string, weight double")
+    near = {r["id"]: (r["cluster"], r["distance"]) for r in vectors.nearest_centres(docs, terms, centres, labels=[0, 1]).collect()}
+    assert near[6] == (1, 0.0) and near[8] == (1, 0.0)
+    assert near[1] == (0, 0.0)
+    assert near[2] == (1, 4.0)

@@ -74,7 +74,7 @@ def nonblank_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def active_user_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sample: non-blank posts of active users, with their counts."""
-    return cohort.active_user_posts(_posts(spark, tables_dir))
+    return _corpus(spark, tables_dir).sample
 
 
 def accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct profile rows of the sample with caption counts; also
     written as table ``sample_accounts``."""
-    out = cohort.sample_accounts(cohort.active_user_posts(_posts(spark, tables_dir)))
+    out = cohort.sample_accounts(_corpus(spark, tables_dir).sample)
     sink = TableSet(spark, f"{workspace_dir(spark)}/tables/sample_accounts")
     sink.write({"sample_accounts": out})
     return sink.read("sample_accounts")
@@ -98,7 +98,7 @@ def sample_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sample rows with the given label of their id (null when none); also
     written as table ``sample_posts``."""
-    sample = cohort.active_user_posts(_posts(spark, tables_dir))
+    sample = _corpus(spark, tables_dir).sample
     out = cohort.sample_posts(sample, _table(spark, tables_dir, "post_clusters"))
     sink = TableSet(spark, f"{workspace_dir(spark)}/tables/sample_posts")
     sink.write({"sample_posts": out})
@@ -107,7 +107,7 @@ def sample_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_cluster_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per active user and given label: the user's labelled sample rows."""
-    sample = cohort.active_user_posts(_posts(spark, tables_dir))
+    sample = _corpus(spark, tables_dir).sample
     return cohort.user_cluster_mix(sample, _table(spark, tables_dir, "post_clusters"))
 
 
@@ -132,18 +132,18 @@ def jdbc_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each sample caption cleaned to lower-case ASCII letters and spaces."""
-    return words.clean_text(cohort.active_user_posts(_posts(spark, tables_dir)))
+    return words.clean_text(_corpus(spark, tables_dir).sample)
 
 
 def post_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dictionary words of each sample row."""
-    return words.post_words(cohort.active_user_posts(_posts(spark, tables_dir)))
+    return words.post_words(_corpus(spark, tables_dir).sample)
 
 
 def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The word dictionary with dense ids; also written as table
     ``word_counts``."""
-    out = words.word_counts(cohort.active_user_posts(_posts(spark, tables_dir)))
+    out = words.word_counts(_corpus(spark, tables_dir).sample)
     sink = TableSet(spark, f"{workspace_dir(spark)}/tables/word_counts")
     sink.write({"word_counts": out})
     return sink.read("word_counts")
@@ -151,7 +151,7 @@ def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def post_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw tokens of each sample caption."""
-    return features.post_tokens(cohort.active_user_posts(_posts(spark, tables_dir)))
+    return features.post_tokens(_corpus(spark, tables_dir).sample)
 
 
 def vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,12 +189,12 @@ def feature_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct dictionary words."""
-    return sketches.approx_distinct_words(cohort.active_user_posts(_posts(spark, tables_dir)))
+    return sketches.approx_distinct_words(_corpus(spark, tables_dir).sample)
 
 
 def approx_heavy_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dictionary words with at least 0.1% of all occurrences."""
-    return sketches.heavy_words(cohort.active_user_posts(_posts(spark, tables_dir)))
+    return sketches.heavy_words(_corpus(spark, tables_dir).sample)
 
 
 # --- given labels and centres -----------------------------------------------
@@ -248,7 +248,7 @@ def within_cluster_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _labelled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sample = cohort.active_user_posts(_posts(spark, tables_dir))
+    sample = _corpus(spark, tables_dir).sample
     return profiles.labelled_rows(sample, _table(spark, tables_dir, "post_clusters"))
 
 

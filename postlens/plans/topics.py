@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from postlens.functions.text import raw_tokens
 from postlens.operators import cohort, features, kmeans, profiles, vectors, words
 from postlens.operators.features import DOC_KEY, DEFAULT_VOCAB_SIZE
+from postlens.session import default_parallelism
+from postlens.sources.posts import spread
 from postlens.sources.tables import TableSet
 
 
@@ -53,7 +55,11 @@ class Corpus:
 
     @property
     def sample(self) -> DataFrame:
-        return self._keep("sample", lambda: cohort.active_user_posts(self.posts, self.min_posts))
+        def build() -> DataFrame:
+            rows = cohort.active_user_posts(self.posts, self.min_posts)
+            return spread(rows, default_parallelism(self.spark))
+
+        return self._keep("sample", build)
 
     @property
     def docs(self) -> DataFrame:

@@ -38,13 +38,18 @@ def join_split_hot_keys(
     weight_col: str,
     partitions: int,
     min_hot_rows: int = 10_000,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner-join ``big`` to ``keyed`` on ``key``, splitting hot keys.
+    """Join ``big`` to ``keyed`` on ``key``, splitting hot keys.
 
     ``keyed`` has one row per key and ``weight_col`` bounds how many rows of
-    ``big`` carry that key.  The result has the columns of ``keyed`` (key
-    first) followed by those of ``big`` without the key.
+    ``big`` carry that key.  ``how`` is ``"inner"`` or ``"left"``; a left
+    join keeps rows of ``big`` without a match, with nulls for the columns
+    of ``keyed``.  The result has the columns of ``keyed`` (key first)
+    followed by those of ``big`` without the key.
     """
+    if how not in ("inner", "left"):
+        raise ValueError(f"unsupported join type {how!r}")
     total = keyed.agg(F.sum(weight_col).alias("t")).first()["t"] or 0
     threshold = max(min_hot_rows, int(total // max(1, 2 * partitions)))
     hot = keyed.filter(F.col(weight_col) > threshold)
@@ -56,5 +61,5 @@ def join_split_hot_keys(
     hot_b = F.broadcast(hot)
     hot_part = big.join(hot_b, key, "inner")
     cold_big = big.join(F.broadcast(hot.select(key)), key, "left_anti")
-    cold_part = cold_big.join(cold, key, "inner")
+    cold_part = cold_big.join(cold, key, how)
     return hot_part.select(out_cols).unionByName(cold_part.select(out_cols))

@@ -138,7 +138,6 @@ class SampleStream:
         batch_counts = cohort.user_post_counts(batch).filter(F.col("username").isNotNull())
         counts = _merge_counts(counts_prev, batch_counts, ["username"], "image_count")
         counts = counts.persist()
-        qualified = counts.filter(F.col("image_count") >= F.lit(self.min_posts))
 
         candidates = (
             cohort.nonblank_posts(batch)
@@ -146,16 +145,21 @@ class SampleStream:
             .select(*self.columns)
             .unionByName(pending_prev.select(*self.columns))
         )
-        emitted = join_split_hot_keys(
+        # One pass sorts every candidate: rows of qualified users are
+        # released, the rest wait.  Hot users are always qualified.
+        matched = join_split_hot_keys(
             candidates,
-            qualified,
+            counts.filter(F.col("image_count") >= F.lit(self.min_posts)),
             key="username",
             weight_col="image_count",
             partitions=default_parallelism(self.spark),
-        ).select(*self.columns)
-        pending = candidates.join(qualified.select("username"), "username", "left_anti")
-
-        log.write_output("sample", batch_id, emitted)
+            how="left",
+        ).persist()
+        released = F.col("image_count").isNotNull()
+        log.write_output("sample", batch_id, matched.filter(released).select(*self.columns))
+        pending = matched.filter(~released).select(*self.columns)
+        log.write_state("pending", batch_id, pending)
+        matched.unpersist()
         emitted = log.spark.read.parquet(f"{self.base}/out/sample/batch-{batch_id:012d}")
 
         words_prev = log.state("words", prev, "value string, count bigint")
@@ -186,7 +190,6 @@ class SampleStream:
             self._update_centres(emitted, prev, batch_id)
 
         log.write_state("counts", batch_id, counts)
-        log.write_state("pending", batch_id, pending)
         counts.unpersist()
         log.commit(batch_id)
 

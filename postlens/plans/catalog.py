@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from postlens.operators import (
     cohort,
     features,
+    history,
     kmeans,
     profiles,
     sketches,
@@ -111,6 +112,16 @@ def user_cluster_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohort.user_cluster_mix(sample, _table(spark, tables_dir, "post_clusters"))
 
 
+def latest_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest scrape of every post id."""
+    return history.latest_posts(_posts(spark, tables_dir))
+
+
+def latest_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every named account's profile as of its newest scrape."""
+    return history.latest_accounts(_posts(spark, tables_dir))
+
+
 def jdbc_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the account table to a database table and read it back.
 

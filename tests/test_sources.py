@@ -68,3 +68,26 @@ def test_read_posts_names_missing_columns(spark, tmp_path):
     spark.createDataFrame([(1, "u")], "id bigint, username string").write.parquet(path)
     with pytest.raises(MissingColumnsError, match="desc_image"):
         read_posts(spark, path)
+
+
+def test_posts_from_database_in_id_ranges(spark, data_root):
+    from postlens.sources.posts import read_posts_jdbc
+
+    url = _derby_url()
+    posts = read_posts(spark, f"{data_root}/odd/posts.parquet")
+    write_jdbc(posts, url, "POSTS_COPY")
+    back = read_posts_jdbc(spark, url, "POSTS_COPY", num_partitions=4)
+    assert back.rdd.getNumPartitions() == 4
+    assert back.columns == posts.columns
+    assert_same_rows(back.collect(), posts.collect())
+
+
+def test_jdbc_tables_replace_job_outputs(spark):
+    from postlens.sources.jdbc import JdbcTables
+
+    sink = JdbcTables(spark, _derby_url(), source_table="POSTS")
+    packed = spark.createDataFrame([(0, ["a", "b"], [2, 1])], "cluster int, words array<string>, counts array<bigint>")
+    sink.write({"CLUSTER_WORDS": packed, "WSSE": spark.createDataFrame([(2, 1.5)], "cluster int, value double")})
+    row = sink.read("CLUSTER_WORDS").first()
+    assert row[1] == '["a","b"]'
+    assert sink.read("WSSE").count() == 1

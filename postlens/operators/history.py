@@ -9,7 +9,9 @@ greatest first, so the choice is the same on every run.
 
 Both are one partial aggregation (``max_by``): each partition keeps its
 newest row per key before the shuffle, so an account holding a third of
-all rows sends a handful of rows, not a third of the table.
+all rows sends a handful of rows, not a third of the table.  Spark runs it
+sort-based because the buffer holds a whole row; that sort replaces the
+sort a ``row_number()`` window would need, and this plan shuffles less.
 """
 
 from __future__ import annotations

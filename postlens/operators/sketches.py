@@ -35,13 +35,14 @@ def _heavy(counts: DataFrame, group: list[str], phi: float, eps: float) -> DataF
     The counts are exact, so every word at or above ``phi`` is kept, none
     below ``phi - eps`` is, and each count is within ``eps`` of the truth.
     """
-    keyed = counts if group else counts.withColumn("_all", F.lit(0))
-    keys = group or ["_all"]
-    # One row per group: a handful of clusters, or the single total.
-    totals = keyed.groupBy(*keys).agg(F.sum("count").alias("_total"))
-    joined = keyed.join(F.broadcast(totals), keys)
+    if not group:
+        total = counts.agg(F.sum("count").alias("t")).first()["t"] or 0
+        return counts.filter(F.col("count") >= F.lit(phi * total))
+    # One row per group (cluster): small, and broadcast.
+    totals = counts.groupBy(*group).agg(F.sum("count").alias("_total"))
+    joined = counts.join(F.broadcast(totals), group)
     kept = joined.filter(F.col("count") >= F.lit(phi) * F.col("_total"))
-    return kept.drop("_total", "_all")
+    return kept.drop("_total")
 
 
 def heavy_words(sample: DataFrame, phi: float = PHI, eps: float = EPS) -> DataFrame:

@@ -226,3 +226,17 @@ def test_all_zero_centre_is_kept(sample, spark):
     assert near[6] == (1, 0.0) and near[8] == (1, 0.0)
     assert near[1] == (0, 0.0)
     assert near[2] == (1, 4.0)
+
+
+def test_vocabulary_cap_keeps_highest_counts_then_terms(spark):
+    # Made-up dictionary words and counts for the test.
+    wc = spark.createDataFrame(
+        [("b", 5, 0), ("a", 5, 1), ("c", 2, 2), ("d\ne", 2, 3), ("f", 9, 4), ("g", 1, 5)],
+        "value string, count bigint, id bigint",
+    )
+    full = {r["term"]: r["corpus_count"] for r in features.vocabulary(wc).collect()}
+    assert full == {"a": 5, "b": 5, "c": 2, "d": 2, "e": 2, "f": 9, "g": 1}
+    capped = {r["term"] for r in features.vocabulary(wc, vocab_size=4).collect()}
+    assert capped == {"f", "a", "b", "c"}
+    cleaned = {r["term"] for r in features.cleaned_vocabulary(wc, vocab_size=2).collect()}
+    assert cleaned == {"f", "a"}

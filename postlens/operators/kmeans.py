@@ -114,7 +114,8 @@ def fit_prepared_centres(
 ) -> FittedCentres:
     """Fit k-means on prepared documents; final centres in long form."""
     model = fit_kmeans(fit_input, k=k, seed=seed)
-    table = materialize(centres_long(fit_input.sparkSession, model, terms))
+    # Built from the model's values: no lineage back into the fit.
+    table = centres_long(fit_input.sparkSession, model, terms)
     return FittedCentres(table, list(range(len(model.clusterCenters()))))
 
 
@@ -133,14 +134,18 @@ def fit_document_centres(
         fit_input.unpersist()
 
 
-def vector_silhouette(fit_input: DataFrame, labelled: DataFrame) -> float | None:
+def vector_silhouette(
+    fit_input: DataFrame, labelled: DataFrame, populated: int | None = None
+) -> float | None:
     """Mean silhouette (squared Euclidean) with MLlib's linear-time
     evaluator.  Each document is repeated ``copies`` times so repeated
     sample rows are separate members of their cluster.  None when fewer
-    than two clusters are populated."""
+    than two clusters are populated (``populated``, when already known)."""
     from pyspark.ml.evaluation import ClusteringEvaluator
 
-    if labelled.select("cluster").distinct().limit(2).count() < 2:
+    if populated is None:
+        populated = labelled.select("cluster").distinct().limit(2).count()
+    if populated < 2:
         return None
     data = fit_input.select(*DOC_KEY, "features").join(
         labelled.select(*DOC_KEY, "copies", F.col("cluster").cast("double").alias("label")),
@@ -176,9 +181,13 @@ def score_centres(
         docs, doc_terms, fitted.table, norms=norms, labels=fitted.labels
     ).persist()
     try:
-        wssse = labelled.agg(F.sum(F.col("distance") * F.col("copies")).alias("w")).first()["w"]
+        totals = labelled.agg(
+            F.sum(F.col("distance") * F.col("copies")).alias("w"),
+            F.countDistinct("cluster").alias("populated"),
+        ).first()
+        wssse = totals["w"]
         if fit_input is not None:
-            sil = vector_silhouette(fit_input, labelled)
+            sil = vector_silhouette(fit_input, labelled, totals["populated"])
         else:
             sil = vectors.mean_silhouette(
                 vectors.point_silhouettes(labelled, docs, doc_terms)
@@ -290,10 +299,12 @@ def point_sweep(points: DataFrame, k_from: int = 2, k_to: int = 20, seed: int =
             _check_k(k)
             _centres, labelled = fit_prepared_points(fit_input, points, k, seed)
             labelled = labelled.persist()
-            w = labelled.agg(F.sum("distance").alias("w")).first()["w"]
-            s = point_silhouette(labelled, fit_input)
+            totals = labelled.agg(
+                F.sum("distance").alias("w"), F.countDistinct("cluster").alias("populated")
+            ).first()
+            s = point_silhouette(labelled, fit_input, totals["populated"])
             labelled.unpersist()
-            rows.append((k, float(w or 0.0), s))
+            rows.append((k, float(totals["w"] or 0.0), s))
     finally:
         fit_input.unpersist()
     return spark.createDataFrame(rows, "k int, wssse double, silhouette double")
@@ -315,13 +326,17 @@ def point_clusters(points: DataFrame, k: int = DEFAULT_K, seed: int = DEFAULT_SE
     )
 
 
-def point_silhouette(labelled_points: DataFrame, vector_points: DataFrame) -> float | None:
+def point_silhouette(
+    labelled_points: DataFrame, vector_points: DataFrame, populated: int | None = None
+) -> float | None:
     """Mean silhouette (squared Euclidean) of labelled points; ``vector_points``
     holds ``(id, features)`` vectors.  None when fewer than two clusters are
-    populated."""
+    populated (``populated``, when already known)."""
     from pyspark.ml.evaluation import ClusteringEvaluator
 
-    if labelled_points.select("cluster").distinct().limit(2).count() < 2:
+    if populated is None:
+        populated = labelled_points.select("cluster").distinct().limit(2).count()
+    if populated < 2:
         return None
     data = vector_points.join(labelled_points.select("id", "cluster"), "id")
     evaluator = ClusteringEvaluator(

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from postlens.operators import vectors
 from postlens.operators.features import DOC_KEY
-from postlens.session import default_parallelism, materialize
+from postlens.session import arrow_transfers, default_parallelism, materialize
 
 DEFAULT_K = 8
 DEFAULT_SEED = 42
@@ -86,13 +86,25 @@ def fit_kmeans(
 
 
 def centres_long(spark: SparkSession, model, terms: list[str]) -> DataFrame:
-    """``(cluster, term, weight)``: nonzero entries of the model's centres."""
-    rows = []
-    for label, centre in enumerate(model.clusterCenters()):
-        arr = np.asarray(centre)
-        for j in np.flatnonzero(arr):
-            rows.append((label, terms[int(j)], float(arr[j])))
-    return spark.createDataFrame(rows, "cluster int, term string, weight double")
+    """``(cluster, term, weight)``: nonzero entries of the model's centres.
+
+    Built column-wise with NumPy; with Arrow enabled in the session
+    (``spark.sql.execution.arrow.pyspark.enabled``) the transfer is one
+    columnar batch.
+    """
+    import pandas as pd
+
+    centres = np.vstack([np.asarray(c) for c in model.clusterCenters()])
+    label, index = np.nonzero(centres)
+    frame = pd.DataFrame(
+        {
+            "cluster": label.astype("int32"),
+            "term": np.asarray(terms, dtype=object)[index],
+            "weight": centres[label, index].astype("float64"),
+        }
+    )
+    with arrow_transfers(spark):
+        return spark.createDataFrame(frame, "cluster int, term string, weight double")
 
 
 def prepare_fit_input(docs_with_features: DataFrame) -> DataFrame:
@@ -286,25 +298,40 @@ def fit_points(points: DataFrame, k: int = DEFAULT_K, seed: int = DEFAULT_SEED):
         fit_input.unpersist()
 
 
-def point_sweep(points: DataFrame, k_from: int = 2, k_to: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
+def point_sweep(
+    points: DataFrame,
+    k_from: int = 2,
+    k_to: int = 20,
+    seed: int = DEFAULT_SEED,
+    parallel_fits: int = 4,
+) -> DataFrame:
     """``(k, wssse, silhouette)`` of k-means of array points for each k.
 
-    The points are ordered and persisted once for all fits.
+    The points are ordered and persisted once for all fits; a few fits run
+    at once, each independent and seeded.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     spark = points.sparkSession
+    for k in range(k_from, k_to + 1):
+        _check_k(k)
     fit_input = prepare_points(points)
-    rows = []
-    try:
-        for k in range(k_from, k_to + 1):
-            _check_k(k)
-            _centres, labelled = fit_prepared_points(fit_input, points, k, seed)
-            labelled = labelled.persist()
+
+    def score_one(k: int) -> tuple:
+        _centres, labelled = fit_prepared_points(fit_input, points, k, seed)
+        labelled = labelled.persist()
+        try:
             totals = labelled.agg(
                 F.sum("distance").alias("w"), F.countDistinct("cluster").alias("populated")
             ).first()
             s = point_silhouette(labelled, fit_input, totals["populated"])
+        finally:
             labelled.unpersist()
-            rows.append((k, float(totals["w"] or 0.0), s))
+        return (k, float(totals["w"] or 0.0), s)
+
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
+            rows = list(pool.map(score_one, range(k_from, k_to + 1)))
     finally:
         fit_input.unpersist()
     return spark.createDataFrame(rows, "k int, wssse double, silhouette double")

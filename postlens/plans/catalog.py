@@ -355,11 +355,16 @@ def k_sweep_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 # input folder, so a rerun resumes instead of counting rows twice.
 
 
+# Bumped whenever the layout of saved streaming state changes, so a run
+# never resumes from state written in an older layout.
+STATE_LAYOUT = 3
+
+
 def _stream_base(spark: SparkSession, tables_dir: str, name: str) -> str:
     import hashlib
 
     key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{workspace_dir(spark)}/streams/{name}-{key}"
+    return f"{workspace_dir(spark)}/streams/v{STATE_LAYOUT}/{name}-{key}"
 
 
 def _posts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ Jobs:
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -217,10 +218,15 @@ def cluster_posts_with_tokens(
     return rows, scores
 
 
+# Bumped whenever scoring changes, so progress from an older version is
+# never reused.
+SWEEP_LAYOUT = 3
+
+
 def _sweep_id(posts: DataFrame, min_posts: int, seed: int, cleaned: bool) -> str:
     """A stable name for one sweep, so a restart finds its own progress."""
     plan = posts.semanticHash() if hasattr(posts, "semanticHash") else 0
-    key = f"{plan}|{min_posts}|{seed}|{cleaned}"
+    key = f"{SWEEP_LAYOUT}|{plan}|{min_posts}|{seed}|{cleaned}"
     return hashlib.sha1(key.encode()).hexdigest()[:16]
 
 
@@ -232,6 +238,7 @@ def k_sweep(
     seed: int = kmeans.DEFAULT_SEED,
     progress_path: str | None = None,
     output: TableSet | None = None,
+    parallel_fits: int = 4,
 ) -> DataFrame:
     """``(k, wssse, silhouette)`` for every k in ``k_from..k_to``.
 
@@ -258,27 +265,33 @@ def k_sweep(
         kmeans._check_k(k)
     fit_input = kmeans.prepare_fit_input(features.vector_column(corpus.docs, terms))
     norms = vectors.doc_norms(corpus.docs, corpus.doc_terms).persist()
-    results = []
-    for k in todo:
+
+    def score_one(k: int) -> DataFrame:
         fitted = kmeans.fit_prepared_centres(fit_input, terms, k=k, seed=seed)
         score = kmeans.score_centres(
             corpus.docs, corpus.doc_terms, fitted, k, fit_input=fit_input, norms=norms
-        ).select(
-            "k", "wssse", "silhouette"
-        )
+        ).select("k", "wssse", "silhouette")
         if progress_path:
             score.write.mode("overwrite").parquet(f"{progress_path}/score-k{k:04d}")
-        else:
-            results.append(score)
-    fit_input.unpersist()
-    norms.unpersist()
+        return score
+
+    try:
+        # Each fit is a chain of small jobs; running a few at once keeps the
+        # executors busy.  Every k is independent and seeded.
+        with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
+            results = list(pool.map(score_one, todo))
+    finally:
+        fit_input.unpersist()
+        norms.unpersist()
     if progress_path:
         scores = spark.read.parquet(f"{progress_path}/*").select("k", "wssse", "silhouette")
         scores = scores.filter(F.col("k").between(k_from, k_to))
-    else:
+    elif results:
         scores = results[0]
         for s in results[1:]:
             scores = scores.unionByName(s)
+    else:
+        scores = spark.createDataFrame([], "k int, wssse double, silhouette double")
     if output is not None:
         output.write(
             {

@@ -10,7 +10,9 @@ scratch folder, which keeps tests and single-machine runs working.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,3 +72,28 @@ def materialize(df: DataFrame) -> DataFrame:
 def default_parallelism(spark: SparkSession) -> int:
     """The shuffle partition count the session is sized for."""
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
+@contextmanager
+def arrow_transfers(spark: SparkSession):
+    """Send driver-side data to Spark as Arrow batches within the block.
+
+    A DataFrame made from local data without Arrow is backed by Python
+    workers that every later action restarts; with Arrow it becomes a local
+    relation inside the JVM.  The session's setting is restored afterwards.
+    """
+    key = "spark.sql.execution.arrow.pyspark.enabled"
+    with _ARROW_LOCK:
+        before = spark.conf.get(key, None)
+        spark.conf.set(key, "true")
+        try:
+            yield
+        finally:
+            if before is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)
+
+
+# Serialises the setting's toggle when several threads submit jobs.
+_ARROW_LOCK = threading.Lock()

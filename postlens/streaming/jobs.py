@@ -33,7 +33,7 @@ from postlens.operators.features import DOC_KEY
 from postlens.operators.joins import join_split_hot_keys
 from postlens.session import default_parallelism
 from postlens.sources.posts import POST_LEVEL_COLUMNS, REQUIRED_POST_COLUMNS, require_columns
-from postlens.streaming.source import BatchLog, latest_per_key, posts_stream, run_to_end
+from postlens.streaming.source import BatchLog, latest_per_key, run_to_end
 
 DEFAULT_DECAY = 0.9
 
@@ -310,7 +310,3 @@ def cluster_assignment_stream(
     run_to_end(stream.writeStream.foreachBatch(process), f"{base}/checkpoint")
     return log.outputs("assigned", "id bigint, cluster int, distance double")
 
-
-def stream_of(spark: SparkSession, posts_file_folder: str, file_glob: str, schema) -> DataFrame:
-    """The posts stream of one folder."""
-    return posts_stream(spark, posts_file_folder, schema, file_glob=file_glob)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from postlens.operators import features, kmeans, vectors
+from postlens.operators import kmeans
 from postlens.plans import topics
 from postlens.sources.posts import read_posts
 

@@ -60,3 +60,22 @@ def latest_accounts(posts: DataFrame) -> DataFrame:
     newest = latest_rows(profiles, "username", ["seen_at"])
     cols = [c for c in newest.columns if c != "seen_at"] + ["seen_at"]
     return newest.select(*cols)
+
+
+def follower_history(posts: DataFrame) -> DataFrame:
+    """Per named account and follower count: when scrapes first and last
+    showed that count, and how many rows did.
+
+    Follower counts change between scrapes; this tracks an account's growth
+    without keeping every row.  A partial aggregation, so a hot account is
+    reduced map-side.
+    """
+    return (
+        posts.filter(F.col("username").isNotNull())
+        .groupBy("username", "followers")
+        .agg(
+            F.min("updated_at").alias("first_seen"),
+            F.max("updated_at").alias("last_seen"),
+            F.count(F.lit(1)).alias("rows"),
+        )
+    )

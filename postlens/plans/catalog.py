@@ -122,6 +122,11 @@ def latest_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.latest_accounts(_posts(spark, tables_dir))
 
 
+def follower_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account and follower count: first and last scrape showing it."""
+    return history.follower_history(_posts(spark, tables_dir))
+
+
 def jdbc_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the account table to a database table and read it back.
 

@@ -23,22 +23,29 @@ from pyspark.sql import functions as F
 from postlens.functions.text import dictionary_words, raw_tokens
 from postlens.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from postlens.operators.ranking import dense_positions
+from postlens.session import default_parallelism
 
 DEFAULT_VOCAB_SIZE = 262_144
 DOC_KEY = ["id", "text_key"]
 
 
-def sample_documents(sample: DataFrame) -> DataFrame:
+def sample_documents(sample: DataFrame, partitions: int | None = None) -> DataFrame:
     """``(id, text_key, desc_image, copies)``: distinct captions per id.
 
-    Grouping on the caption itself keeps the de-duplication exact and a
-    hash aggregation (no sort of the text); ``text_key`` is then a short
-    join key derived from the caption.
+    The rows are hash-partitioned on the document key ``(id, text_key)``
+    once, here.  Everything derived per document afterwards - token
+    counts, norms, dot products with centres, labels - keeps that
+    partitioning, so joins between them need no further shuffle.  Grouping
+    on the caption itself keeps the de-duplication exact and a hash
+    aggregation (no sort of the text).
     """
+    parts = partitions or default_parallelism(sample.sparkSession)
+    keyed = sample.select("id", "desc_image").withColumn("text_key", F.xxhash64("desc_image"))
     return (
-        sample.groupBy("id", "desc_image")
+        keyed.repartition(parts, *DOC_KEY)
+        .groupBy(*DOC_KEY, "desc_image")
         .agg(F.count(F.lit(1)).alias("copies"))
-        .select("id", F.xxhash64("desc_image").alias("text_key"), "desc_image", "copies")
+        .select(*DOC_KEY, "desc_image", "copies")
     )
 
 

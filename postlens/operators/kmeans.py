@@ -225,27 +225,58 @@ def lloyd_from_centres(
     Each step labels every document with its nearest centre (ties to the
     lowest label) and moves each centre to the mean of its rows; a centre
     with no rows stays.  Stops after ``max_steps`` steps or after the first
-    step in which no centre moves by more than ``tolerance``.  Centres are
-    written to the work folder each step so the lineage stays one step long.
+    step in which no centre moves by more than ``tolerance``.
+
+    The labelling and the means are distributed jobs over the documents.
+    The centres themselves - at most k times the vocabulary, the same bound
+    MLlib keeps on the driver - come back as one Arrow batch per step, so
+    norms, shifts and the next step's centre table need no further jobs and
+    the lineage never grows past one step.
     """
-    current = materialize(centres.select("cluster", "term", "weight"))
-    labels = sorted(int(r["cluster"]) for r in current.select("cluster").distinct().collect())
+    import pandas as pd
+
+    spark = docs.sparkSession
+    cols = ["cluster", "term", "weight"]
+    with arrow_transfers(spark):
+        current = centres.select(*cols).toPandas()
+    labels = sorted(int(c) for c in current["cluster"].unique())
     norms = vectors.doc_norms(docs, doc_terms).persist()
-    for _ in range(max_steps):
-        labelled = vectors.nearest_centres(
-            docs, doc_terms, current, norms=norms, labels=labels
-        ).persist()
-        means = vectors.cluster_means(labelled, docs, doc_terms)
-        populated = labelled.select("cluster").distinct()
-        kept = current.join(F.broadcast(populated), "cluster", "left_anti")
-        moved = materialize(means.unionByName(kept))
-        labelled.unpersist()
-        shift = vectors.centre_shift(current, moved).agg(F.max("shift").alias("m")).first()["m"]
-        current = moved
-        if shift is None or shift <= tolerance:
-            break
-    norms.unpersist()
-    return current
+    try:
+        for _ in range(max_steps):
+            sq = (current["weight"] ** 2).groupby(current["cluster"]).sum()
+            with arrow_transfers(spark):
+                table = spark.createDataFrame(current[cols], "cluster int, term string, weight double")
+            labelled = vectors.nearest_centres(
+                docs,
+                doc_terms,
+                table,
+                norms=norms,
+                labels=labels,
+                centre_sq={int(c): float(v) for c, v in sq.items()},
+                centre_rows=len(current),
+            ).persist()
+            populated = {int(r["cluster"]) for r in vectors.cluster_counts(labelled).collect()}
+            with arrow_transfers(spark):
+                means = vectors.cluster_means(labelled, docs, doc_terms).toPandas()
+            labelled.unpersist()
+            kept = current[~current["cluster"].isin(populated)]
+            moved = pd.concat([means[cols], kept[cols]], ignore_index=True)
+            shift = _largest_shift(current, moved)
+            current = moved
+            if shift <= tolerance:
+                break
+    finally:
+        norms.unpersist()
+    with arrow_transfers(spark):
+        return spark.createDataFrame(current[cols], "cluster int, term string, weight double")
+
+
+def _largest_shift(old, new) -> float:
+    """Largest Euclidean distance any centre moved between two long-form
+    centre tables (pandas)."""
+    merged = old.merge(new, on=["cluster", "term"], how="outer", suffixes=("_0", "_1")).fillna(0.0)
+    moved = ((merged["weight_1"] - merged["weight_0"]) ** 2).groupby(merged["cluster"]).sum()
+    return float(np.sqrt(moved.max())) if len(moved) else 0.0
 
 
 def point_vectors(points: DataFrame) -> DataFrame:

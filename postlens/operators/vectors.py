@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.operators.features import DOC_KEY
-from postlens.operators.joins import bounded_broadcast
+from postlens.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 
 # Distances within this relative difference count as equal; ties go to the
 # lowest label.
@@ -56,9 +56,21 @@ def _cluster_literal(rows: list, fields: list[str]) -> Column:
     )
 
 
-def _dot_maps(doc_terms: DataFrame, cluster_terms: DataFrame, value_col: str) -> DataFrame:
-    """``(id, text_key, dots)``: map cluster -> sum over terms of n * value."""
-    side = bounded_broadcast(cluster_terms.select("cluster", "term", value_col))
+def _dot_maps(
+    doc_terms: DataFrame,
+    cluster_terms: DataFrame,
+    value_col: str,
+    known_rows: int | None = None,
+) -> DataFrame:
+    """``(id, text_key, dots)``: map cluster -> sum over terms of n * value.
+
+    ``known_rows`` is the row count of ``cluster_terms`` when the caller
+    already knows it, which saves counting before the broadcast."""
+    side = cluster_terms.select("cluster", "term", value_col)
+    if known_rows is not None and known_rows <= DEFAULT_BROADCAST_ROWS:
+        side = F.broadcast(side)
+    else:
+        side = bounded_broadcast(side)
     dots = (
         doc_terms.select(*DOC_KEY, "term", "n")
         .join(side, "term")
@@ -87,6 +99,8 @@ def nearest_centres(
     centres: DataFrame,
     norms: DataFrame | None = None,
     labels: list[int] | None = None,
+    centre_sq: dict[int, float] | None = None,
+    centre_rows: int | None = None,
 ) -> DataFrame:
     """``(id, text_key, copies, cluster, distance)`` for every document:
     the nearest centre by squared Euclidean distance over the union of
@@ -96,16 +110,20 @@ def nearest_centres(
     ``labels`` lists every centre label.  The long form has no rows for an
     all-zero centre (a cluster of empty posts, say), so such centres exist
     only through ``labels``; without it, the labels present in ``centres``
-    are used."""
-    centre_norms = centres.groupBy("cluster").agg(F.sum(F.col("weight") ** 2).alias("cc"))
-    known = {int(r["cluster"]): float(r["cc"]) for r in centre_norms.collect()}
+    are used.  ``centre_sq`` (label -> squared norm) and ``centre_rows``
+    (rows of ``centres``) may be passed when already known."""
+    if centre_sq is None:
+        centre_norms = centres.groupBy("cluster").agg(F.sum(F.col("weight") ** 2).alias("cc"))
+        known = {int(r["cluster"]): float(r["cc"]) for r in centre_norms.collect()}
+    else:
+        known = dict(centre_sq)
     all_labels = sorted(set(known) | set(labels or []))
     if not all_labels:
         raise ValueError("no centres given")
     crow = [{"cluster": lab, "cc": known.get(lab, 0.0)} for lab in all_labels]
     lit = _cluster_literal(crow, ["cluster", "cc"])
     norms = norms if norms is not None else doc_norms(docs, doc_terms)
-    base = norms.join(_dot_maps(doc_terms, centres, "weight"), DOC_KEY, "left")
+    base = norms.join(_dot_maps(doc_terms, centres, "weight", centre_rows), DOC_KEY, "left")
     dist = F.transform(
         lit,
         lambda c: F.greatest(

@@ -38,9 +38,10 @@ def _heavy(counts: DataFrame, group: list[str], phi: float, eps: float) -> DataF
     if not group:
         total = counts.agg(F.sum("count").alias("t")).first()["t"] or 0
         return counts.filter(F.col("count") >= F.lit(phi * total))
-    # One row per group (cluster): small, and broadcast.
+    # One row per group (cluster); AQE broadcasts it once its measured size
+    # is small.
     totals = counts.groupBy(*group).agg(F.sum("count").alias("_total"))
-    joined = counts.join(F.broadcast(totals), group)
+    joined = counts.join(totals, group)
     kept = joined.filter(F.col("count") >= F.lit(phi) * F.col("_total"))
     return kept.drop("_total")
 

@@ -171,7 +171,9 @@ def cluster_means(labelled_docs: DataFrame, docs: DataFrame, doc_terms: DataFram
     sizes = cluster_counts(labelled_docs)
     return (
         cluster_sums(labelled_docs, doc_terms)
-        .join(F.broadcast(sizes), "cluster")
+        # One row per populated cluster; AQE broadcasts it once its
+        # measured size is small, which it is for any practical k.
+        .join(sizes, "cluster")
         .select("cluster", "term", (F.col("y") / F.col("size")).alias("weight"))
         .filter(F.col("weight") != 0)
     )

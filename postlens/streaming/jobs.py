@@ -241,7 +241,7 @@ class SampleStream:
         )
         moved = (
             centres.join(sums, ["cluster", "term"], "full")
-            .join(F.broadcast(mass), "cluster")
+            .join(F.broadcast(mass), "cluster")  # k rows
             .select(
                 "cluster",
                 "term",

@@ -3,7 +3,9 @@
 :class:`Corpus` builds, once per job, the tables every step reads: the
 active-user sample, its distinct documents, the word dictionary, the
 vocabulary and the long-form term vectors.  The reused ones are persisted
-and released by :meth:`Corpus.close`.
+(their lineage is deterministic, so a lost partition is recomputed
+exactly) and released by :meth:`Corpus.close`; jobs that write their
+results release them once the tables are written.
 
 Jobs:
 
@@ -168,17 +170,20 @@ def cluster_posts(
     labelled = _labelled_sample(corpus, doc_labels)
     if output is None:
         return labelled
-    output.write(
-        {
-            "accounts": cohort.accounts(posts),
-            "sample_accounts": cohort.sample_accounts(corpus.sample),
-            "word_counts": corpus.word_counts,
-            "sample_posts": labelled,
-            "cluster_words": profiles.pack_cluster_words(
-                profiles.cluster_word_counts(labelled)
-            ),
-        }
-    )
+    try:
+        output.write(
+            {
+                "accounts": cohort.accounts(posts),
+                "sample_accounts": cohort.sample_accounts(corpus.sample),
+                "word_counts": corpus.word_counts,
+                "sample_posts": labelled,
+                "cluster_words": profiles.pack_cluster_words(
+                    profiles.cluster_word_counts(labelled)
+                ),
+            }
+        )
+    finally:
+        corpus.close()
     return output.read("sample_posts")
 
 
@@ -205,15 +210,18 @@ def cluster_posts_with_tokens(
         *posts.columns, raw_tokens("desc_image").alias("tokens"), "cluster"
     )
     if output is not None:
-        output.write(
-            {
-                "word_counts": corpus.word_counts.select(
-                    "value", F.col("count").alias("word_count")
-                ),
-                "sample_posts": rows,
-                "scores": scores,
-            }
-        )
+        try:
+            output.write(
+                {
+                    "word_counts": corpus.word_counts.select(
+                        "value", F.col("count").alias("word_count")
+                    ),
+                    "sample_posts": rows,
+                    "scores": scores,
+                }
+            )
+        finally:
+            corpus.close()
         return output.read("sample_posts"), output.read("scores")
     return rows, scores
 
@@ -304,4 +312,5 @@ def k_sweep(
                 ),
             }
         )
+        corpus.close()
     return scores.orderBy("k")

@@ -43,7 +43,23 @@ def _ddl(df: DataFrame) -> str:
 
 
 def _merge_counts(prev: DataFrame, new: DataFrame, key: list[str], value: str) -> DataFrame:
-    return prev.unionByName(new).groupBy(*key).agg(F.sum(value).cast("bigint").alias(value))
+    return _summed(key, value)(prev.unionByName(new))
+
+
+def _summed(key: list[str], value: str):
+    """Combine count rows by summing per key (a partial aggregation)."""
+    return lambda df: df.groupBy(*key).agg(F.sum(value).cast("bigint").alias(value))
+
+
+def _distinct(df: DataFrame) -> DataFrame:
+    return df.distinct()
+
+
+# Additive and set-valued state: (name, schema, combine).
+COUNTS_DDL = "username string, image_count bigint"
+WORDS_DDL = "value string, count bigint"
+CLUSTER_WORDS_DDL = "cluster int, word string, count bigint"
+SNAPSHOT_EVERY = 8
 
 
 def user_post_counts_stream(
@@ -129,15 +145,26 @@ class SampleStream:
 
     # -- one micro-batch -------------------------------------------------
 
+    def _states(self):
+        """(name, schema, combine) of every delta-logged state."""
+        states = [
+            ("counts", COUNTS_DDL, _summed(["username"], "image_count")),
+            ("words", WORDS_DDL, _summed(["value"], "count")),
+            ("accounts", self.account_ddl, _distinct),
+        ]
+        if self.labels is not None:
+            states.append(("cluster_words", CLUSTER_WORDS_DDL, _summed(["cluster", "word"], "count")))
+        return states
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         log = self.log
         prev = log.previous(batch_id)
-        counts_prev = log.state("counts", prev, "username string, image_count bigint")
+        counts_prev = log.merged("counts", prev, COUNTS_DDL, _summed(["username"], "image_count"))
         pending_prev = log.state("pending", prev, self.row_ddl)
 
         batch_counts = cohort.user_post_counts(batch).filter(F.col("username").isNotNull())
-        counts = _merge_counts(counts_prev, batch_counts, ["username"], "image_count")
-        counts = counts.persist()
+        batch_counts = batch_counts.persist()
+        counts = _merge_counts(counts_prev, batch_counts, ["username"], "image_count").persist()
 
         candidates = (
             cohort.nonblank_posts(batch)
@@ -157,41 +184,45 @@ class SampleStream:
         ).persist()
         released = F.col("image_count").isNotNull()
         log.write_output("sample", batch_id, matched.filter(released).select(*self.columns))
-        pending = matched.filter(~released).select(*self.columns)
-        log.write_state("pending", batch_id, pending)
+        # Waiting rows are bounded: fewer than min_posts per waiting user.
+        log.write_state("pending", batch_id, matched.filter(~released).select(*self.columns))
         matched.unpersist()
+        counts.unpersist()
         emitted = log.spark.read.parquet(f"{self.base}/out/sample/batch-{batch_id:012d}")
 
-        words_prev = log.state("words", prev, "value string, count bigint")
-        new_words = (
+        log.write_delta("counts", batch_id, batch_counts)
+        batch_counts.unpersist()
+        log.write_delta(
+            "words",
+            batch_id,
             emitted.select(F.explode(dictionary_words("desc_image")).alias("value"))
             .groupBy("value")
-            .agg(F.count(F.lit(1)).alias("count"))
+            .agg(F.count(F.lit(1)).alias("count")),
         )
-        log.write_state("words", batch_id, _merge_counts(words_prev, new_words, ["value"], "count"))
-
-        accounts_prev = log.state("accounts", prev, self.account_ddl)
-        accounts = accounts_prev.unionByName(emitted.drop(*POST_LEVEL_COLUMNS)).distinct()
-        log.write_state("accounts", batch_id, accounts)
-
+        log.write_delta("accounts", batch_id, emitted.drop(*POST_LEVEL_COLUMNS).distinct())
         if self.labels is not None:
-            cw_prev = log.state("cluster_words", prev, "cluster int, word string, count bigint")
             labelled = emitted.join(self.labels.select("id", "cluster"), "id")
-            new_cw = (
+            log.write_delta(
+                "cluster_words",
+                batch_id,
                 labelled.select("cluster", F.explode(profile_words("desc_image")).alias("word"))
                 .groupBy("cluster", "word")
-                .agg(F.count(F.lit(1)).alias("count"))
-            )
-            log.write_state(
-                "cluster_words", batch_id, _merge_counts(cw_prev, new_cw, ["cluster", "word"], "count")
+                .agg(F.count(F.lit(1)).alias("count")),
             )
 
         if self.kmeans_k:
             self._update_centres(emitted, prev, batch_id)
 
-        log.write_state("counts", batch_id, counts)
-        counts.unpersist()
-        log.commit(batch_id)
+        snapshot = batch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1
+        if snapshot:
+            for name, ddl, combine in self._states():
+                state = log.merged(name, prev, ddl, combine).unionByName(
+                    log.spark.read.schema(ddl).parquet(
+                        f"{self.base}/state/{name}/delta-{batch_id:012d}"
+                    )
+                )
+                log.write_snapshot(name, batch_id, combine(state))
+        log.commit(batch_id, snapshot=snapshot)
 
     def _update_centres(self, emitted: DataFrame, prev: int | None, batch_id: int) -> None:
         """Mini-batch k-means step with exponential forgetting.
@@ -266,27 +297,30 @@ class SampleStream:
     def sample_rows(self) -> DataFrame:
         return self.log.outputs("sample", self.row_ddl)
 
-    def _final(self, name: str, ddl: str) -> DataFrame:
-        return self.log.state(name, self.log.last(), ddl)
+    def _final(self, name: str) -> DataFrame:
+        for state, ddl, combine in self._states():
+            if state == name:
+                return self.log.merged(name, self.log.last(), ddl, combine)
+        raise KeyError(name)
 
     def user_counts(self) -> DataFrame:
-        return self._final("counts", "username string, image_count bigint")
+        return self._final("counts")
 
     def word_counts(self) -> DataFrame:
-        return self._final("words", "value string, count bigint")
+        return self._final("words")
 
     def cluster_word_counts(self) -> DataFrame:
-        return self._final("cluster_words", "cluster int, word string, count bigint")
+        return self._final("cluster_words")
 
     def sample_accounts(self) -> DataFrame:
-        accounts = self._final("accounts", self.account_ddl)
+        accounts = self._final("accounts")
         counts = self.user_counts()
         return accounts.join(counts, "username").select(
             "image_count", *[c for c in accounts.columns]
         )
 
     def centres(self) -> DataFrame:
-        return self._final("centres", "cluster int, term string, weight double")
+        return self.log.state("centres", self.log.last(), "cluster int, term string, weight double")
 
 
 def cluster_assignment_stream(

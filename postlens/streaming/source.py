@@ -49,14 +49,18 @@ class BatchLog:
         self.spark = spark
         self.base = base.rstrip("/")
 
-    def _committed(self) -> list[int]:
+    def _marks(self) -> dict[int, bool]:
+        """Committed batch ids, each with whether it wrote snapshots."""
         try:
             marks = self.spark.read.option("recursiveFileLookup", "true").parquet(
                 f"{self.base}/_committed"
             )
         except Exception:
-            return []
-        return sorted(r["batch"] for r in marks.select("batch").distinct().collect())
+            return {}
+        return {int(r["batch"]): bool(r["snapshot"]) for r in marks.collect()}
+
+    def _committed(self) -> list[int]:
+        return sorted(self._marks())
 
     def previous(self, batch_id: int) -> int | None:
         """The last committed batch before ``batch_id``."""
@@ -79,10 +83,44 @@ class BatchLog:
     def write_output(self, name: str, batch_id: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{self.base}/out/{name}/batch-{batch_id:012d}")
 
-    def commit(self, batch_id: int) -> None:
-        self.spark.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite").parquet(
-            f"{self.base}/_committed/batch-{batch_id:012d}"
-        )
+    def commit(self, batch_id: int, snapshot: bool = False) -> None:
+        self.spark.createDataFrame(
+            [(batch_id, snapshot)], "batch long, snapshot boolean"
+        ).write.mode("overwrite").parquet(f"{self.base}/_committed/batch-{batch_id:012d}")
+
+    # -- state kept as deltas plus periodic snapshots ---------------------
+
+    def write_delta(self, name: str, batch_id: int, df: DataFrame) -> None:
+        """Record only this batch's change to state ``name``."""
+        df.write.mode("overwrite").parquet(f"{self.base}/state/{name}/delta-{batch_id:012d}")
+
+    def write_snapshot(self, name: str, batch_id: int, df: DataFrame) -> None:
+        """Record the whole state ``name`` as of ``batch_id`` (compaction)."""
+        df.write.mode("overwrite").parquet(f"{self.base}/state/{name}/snapshot-{batch_id:012d}")
+
+    def merged(self, name: str, as_of: int | None, schema: str, combine) -> DataFrame:
+        """State ``name`` as of committed batch ``as_of``: the newest
+        snapshot at or before it plus the deltas after that snapshot,
+        combined by ``combine`` (a sum per key, or a distinct).
+
+        Each batch writes only its delta, so per-batch writes grow with the
+        batch, not with the state; a snapshot every few batches bounds how
+        many deltas a read touches.
+        """
+        if as_of is None:
+            return self.spark.createDataFrame([], schema)
+        marks = {b: snap for b, snap in self._marks().items() if b <= as_of}
+        snaps = [b for b, snap in marks.items() if snap]
+        base = max(snaps) if snaps else None
+        paths = [] if base is None else [f"{self.base}/state/{name}/snapshot-{base:012d}"]
+        paths += [
+            f"{self.base}/state/{name}/delta-{b:012d}"
+            for b in sorted(marks)
+            if base is None or b > base
+        ]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return combine(self.spark.read.schema(schema).parquet(*paths))
 
     def outputs(self, name: str, schema: str) -> DataFrame:
         """All committed rows of output ``name``."""

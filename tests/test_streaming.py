@@ -103,3 +103,23 @@ def test_streaming_kmeans_keeps_k_centres(spark, split):
     assert clusters and clusters <= set(range(8))
     assert centres.filter("weight <= 0").count() == 0
     assert os.path.isdir(base)
+
+
+def test_sample_stream_with_snapshots(spark, data_root, monkeypatch):
+    import postlens.streaming.jobs as jobs
+
+    monkeypatch.setattr(jobs, "SNAPSHOT_EVERY", 3)
+    tables = f"{data_root}/odd"
+    folder = _split_posts(tables, parts=10)
+    schema = spark.read.parquet(f"{tables}/posts.parquet").schema
+    base = tempfile.mkdtemp(prefix="stream-")
+    labels = spark.read.parquet(f"{tables}/post_clusters.parquet")
+    first = "part-00[0-4].parquet"
+    SampleStream(spark, base, schema, labels=labels).run(_stream(spark, folder, schema, first))
+    job = SampleStream(spark, base, schema, labels=labels).run(_stream(spark, folder, schema))
+    assert_same_rows(job.sample_rows().collect(), _expect(tables, "streaming_active_user_posts"))
+    assert_same_rows(job.word_counts().collect(), _expect(tables, "streaming_word_counts"))
+    assert_same_rows(
+        job.cluster_word_counts().collect(), _expect(tables, "streaming_cluster_word_counts")
+    )
+    assert_same_rows(job.sample_accounts().collect(), _expect(tables, "streaming_sample_accounts"))

@@ -45,6 +45,20 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _tables(spark: SparkSession, tables_dir: str, job: str) -> TableSet:
+    """The result-table folder of ``job`` for the input folder ``tables_dir``."""
+    import hashlib
+
+    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return TableSet(spark, f"{workspace_dir(spark)}/tables/{job}-{key}")
+
+
+def _write_one(spark: SparkSession, tables_dir: str, name: str, df: DataFrame) -> DataFrame:
+    """Replace table ``name`` and read back the rows just written."""
+    sink = _tables(spark, tables_dir, name)
+    return sink.read(name, sink.write({name: df}))
+
+
 def _corpus(spark: SparkSession, tables_dir: str, cleaned: bool = False) -> topics.Corpus:
     return topics.Corpus(_posts(spark, tables_dir), cleaned=cleaned)
 
@@ -82,18 +96,14 @@ def accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct profile rows of all posts; also written as table
     ``accounts``."""
     out = cohort.accounts(_posts(spark, tables_dir))
-    sink = TableSet(spark, f"{workspace_dir(spark)}/tables/accounts")
-    sink.write({"accounts": out})
-    return sink.read("accounts")
+    return _write_one(spark, tables_dir, "accounts", out)
 
 
 def sample_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct profile rows of the sample with caption counts; also
     written as table ``sample_accounts``."""
     out = cohort.sample_accounts(_corpus(spark, tables_dir).sample)
-    sink = TableSet(spark, f"{workspace_dir(spark)}/tables/sample_accounts")
-    sink.write({"sample_accounts": out})
-    return sink.read("sample_accounts")
+    return _write_one(spark, tables_dir, "sample_accounts", out)
 
 
 def sample_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,9 +111,7 @@ def sample_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     written as table ``sample_posts``."""
     sample = _corpus(spark, tables_dir).sample
     out = cohort.sample_posts(sample, _table(spark, tables_dir, "post_clusters"))
-    sink = TableSet(spark, f"{workspace_dir(spark)}/tables/sample_posts")
-    sink.write({"sample_posts": out})
-    return sink.read("sample_posts")
+    return _write_one(spark, tables_dir, "sample_posts", out)
 
 
 def user_cluster_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,9 +168,7 @@ def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The word dictionary with dense ids; also written as table
     ``word_counts``."""
     out = words.word_counts(_corpus(spark, tables_dir).sample)
-    sink = TableSet(spark, f"{workspace_dir(spark)}/tables/word_counts")
-    sink.write({"word_counts": out})
-    return sink.read("word_counts")
+    return _write_one(spark, tables_dir, "word_counts", out)
 
 
 def post_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -282,9 +288,7 @@ def cluster_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per given label: words and counts packed most frequent first; also
     written as table ``cluster_words``."""
     out = profiles.pack_cluster_words(profiles.cluster_word_counts(_labelled_rows(spark, tables_dir)))
-    sink = TableSet(spark, f"{workspace_dir(spark)}/tables/cluster_words")
-    sink.write({"cluster_words": out})
-    return sink.read("cluster_words")
+    return _write_one(spark, tables_dir, "cluster_words", out)
 
 
 def approx_cluster_heavy_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -315,20 +319,20 @@ def kmeans_from_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cluster_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """End-to-end clustering (k=8); writes its five tables together."""
-    sink = TableSet(spark, f"{workspace_dir(spark)}/tables/cluster_posts")
+    sink = _tables(spark, tables_dir, "cluster_posts")
     return topics.cluster_posts(_posts(spark, tables_dir), k=8, output=sink)
 
 
 def cluster_posts_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """End-to-end clustering on vectors of cleaned dictionary words."""
-    sink = TableSet(spark, f"{workspace_dir(spark)}/tables/cluster_posts_cleaned")
+    sink = _tables(spark, tables_dir, "cluster_posts_cleaned")
     return topics.cluster_posts(_posts(spark, tables_dir), k=8, output=sink, cleaned=True)
 
 
 def cluster_posts_with_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Variant job keeping tokens; writes word counts, labelled posts and
     the fit's scores."""
-    sink = TableSet(spark, f"{workspace_dir(spark)}/tables/cluster_posts_with_tokens")
+    sink = _tables(spark, tables_dir, "cluster_posts_with_tokens")
     rows, _scores = topics.cluster_posts_with_tokens(_posts(spark, tables_dir), k=8, output=sink)
     return rows
 
@@ -336,7 +340,7 @@ def cluster_posts_with_tokens(spark: SparkSession, tables_dir: str) -> DataFrame
 def k_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """WSSSE and silhouette of k-means for k = 2..20; restartable."""
     base = workspace_dir(spark)
-    sink = TableSet(spark, f"{base}/tables/k_sweep")
+    sink = _tables(spark, tables_dir, "k_sweep")
     return topics.k_sweep(
         _posts(spark, tables_dir), 2, 20, progress_path=f"{base}/progress/k_sweep", output=sink
     )

@@ -171,7 +171,7 @@ def cluster_posts(
     if output is None:
         return labelled
     try:
-        output.write(
+        run = output.write(
             {
                 "accounts": cohort.accounts(posts),
                 "sample_accounts": cohort.sample_accounts(corpus.sample),
@@ -184,7 +184,7 @@ def cluster_posts(
         )
     finally:
         corpus.close()
-    return output.read("sample_posts")
+    return output.read("sample_posts", run)
 
 
 def cluster_posts_with_tokens(
@@ -211,7 +211,7 @@ def cluster_posts_with_tokens(
     )
     if output is not None:
         try:
-            output.write(
+            run = output.write(
                 {
                     "word_counts": corpus.word_counts.select(
                         "value", F.col("count").alias("word_count")
@@ -222,7 +222,7 @@ def cluster_posts_with_tokens(
             )
         finally:
             corpus.close()
-        return output.read("sample_posts"), output.read("scores")
+        return output.read("sample_posts", run), output.read("scores", run)
     return rows, scores
 
 

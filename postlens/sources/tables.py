@@ -54,14 +54,12 @@ class TableSet:
         row = commits.agg(F.max("run_id").alias("run_id")).first()
         return row["run_id"] if row else None
 
-    def read(self, name: str) -> DataFrame:
-        """Read ``name`` from the newest committed run."""
-        run_id = self.latest_run()
+    def read(self, name: str, run_id: str | None = None) -> DataFrame:
+        """Read ``name`` from run ``run_id``, by default the newest committed
+        run.  A job reads back its own run, so a concurrent writer of the
+        same folder cannot swap its results."""
+        run_id = run_id or self.latest_run()
         if run_id is None:
             raise FileNotFoundError(f"no committed tables under {self.base}")
         return self.spark.read.parquet(f"{self.base}/{_RUNS}/{run_id}/{name}")
 
-
-def write_table(df: DataFrame, path: str) -> None:
-    """Replace a single Parquet table."""
-    df.write.mode("overwrite").parquet(path)

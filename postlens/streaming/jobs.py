@@ -159,11 +159,20 @@ class SampleStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         log = self.log
         prev = log.previous(batch_id)
-        counts_prev = log.merged("counts", prev, COUNTS_DDL, _summed(["username"], "image_count"))
         pending_prev = log.state("pending", prev, self.row_ddl)
-
         batch_counts = cohort.user_post_counts(batch).filter(F.col("username").isNotNull())
         batch_counts = batch_counts.persist()
+        # Only users posting in this batch can change status: waiting rows of
+        # anyone else keep waiting.  Their stored counts are all that is
+        # combined.
+        batch_users = batch_counts.select("username")
+        counts_prev = log.merged(
+            "counts",
+            prev,
+            COUNTS_DDL,
+            _summed(["username"], "image_count"),
+            restrict=lambda rows: rows.join(batch_users, "username", "left_semi"),
+        )
         counts = _merge_counts(counts_prev, batch_counts, ["username"], "image_count").persist()
 
         candidates = (

@@ -98,10 +98,14 @@ class BatchLog:
         """Record the whole state ``name`` as of ``batch_id`` (compaction)."""
         df.write.mode("overwrite").parquet(f"{self.base}/state/{name}/snapshot-{batch_id:012d}")
 
-    def merged(self, name: str, as_of: int | None, schema: str, combine) -> DataFrame:
+    def merged(
+        self, name: str, as_of: int | None, schema: str, combine, restrict=None
+    ) -> DataFrame:
         """State ``name`` as of committed batch ``as_of``: the newest
         snapshot at or before it plus the deltas after that snapshot,
-        combined by ``combine`` (a sum per key, or a distinct).
+        combined by ``combine`` (a sum per key, or a distinct).  ``restrict``
+        filters the stored rows before they are combined, for a caller
+        that needs only some keys.
 
         Each batch writes only its delta, so per-batch writes grow with the
         batch, not with the state; a snapshot every few batches bounds how
@@ -120,7 +124,8 @@ class BatchLog:
         ]
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return combine(self.spark.read.schema(schema).parquet(*paths))
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        return combine(restrict(rows) if restrict is not None else rows)
 
     def outputs(self, name: str, schema: str) -> DataFrame:
         """All committed rows of output ``name``."""

@@ -59,6 +59,12 @@ def _write_one(spark: SparkSession, tables_dir: str, name: str, df: DataFrame) -
     return sink.read(name, sink.write({name: df}))
 
 
+def _sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sample for single-pass queries; multi-step vector work goes
+    through :class:`topics.Corpus`, which also spreads and caches it."""
+    return cohort.active_user_posts(_posts(spark, tables_dir))
+
+
 def _corpus(spark: SparkSession, tables_dir: str, cleaned: bool = False) -> topics.Corpus:
     return topics.Corpus(_posts(spark, tables_dir), cleaned=cleaned)
 
@@ -89,7 +95,7 @@ def nonblank_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def active_user_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sample: non-blank posts of active users, with their counts."""
-    return _corpus(spark, tables_dir).sample
+    return _sample(spark, tables_dir)
 
 
 def accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,21 +108,21 @@ def accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct profile rows of the sample with caption counts; also
     written as table ``sample_accounts``."""
-    out = cohort.sample_accounts(_corpus(spark, tables_dir).sample)
+    out = cohort.sample_accounts(_sample(spark, tables_dir))
     return _write_one(spark, tables_dir, "sample_accounts", out)
 
 
 def sample_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sample rows with the given label of their id (null when none); also
     written as table ``sample_posts``."""
-    sample = _corpus(spark, tables_dir).sample
+    sample = _sample(spark, tables_dir)
     out = cohort.sample_posts(sample, _table(spark, tables_dir, "post_clusters"))
     return _write_one(spark, tables_dir, "sample_posts", out)
 
 
 def user_cluster_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per active user and given label: the user's labelled sample rows."""
-    sample = _corpus(spark, tables_dir).sample
+    sample = _sample(spark, tables_dir)
     return cohort.user_cluster_mix(sample, _table(spark, tables_dir, "post_clusters"))
 
 
@@ -156,24 +162,24 @@ def jdbc_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each sample caption cleaned to lower-case ASCII letters and spaces."""
-    return words.clean_text(_corpus(spark, tables_dir).sample)
+    return words.clean_text(_sample(spark, tables_dir))
 
 
 def post_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dictionary words of each sample row."""
-    return words.post_words(_corpus(spark, tables_dir).sample)
+    return words.post_words(_sample(spark, tables_dir))
 
 
 def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The word dictionary with dense ids; also written as table
     ``word_counts``."""
-    out = words.word_counts(_corpus(spark, tables_dir).sample)
+    out = words.word_counts(_sample(spark, tables_dir))
     return _write_one(spark, tables_dir, "word_counts", out)
 
 
 def post_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw tokens of each sample caption."""
-    return features.post_tokens(_corpus(spark, tables_dir).sample)
+    return features.post_tokens(_sample(spark, tables_dir))
 
 
 def vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -211,12 +217,12 @@ def feature_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct dictionary words."""
-    return sketches.approx_distinct_words(_corpus(spark, tables_dir).sample)
+    return sketches.approx_distinct_words(_sample(spark, tables_dir))
 
 
 def approx_heavy_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dictionary words with at least 0.1% of all occurrences."""
-    return sketches.heavy_words(_corpus(spark, tables_dir).sample)
+    return sketches.heavy_words(_sample(spark, tables_dir))
 
 
 # --- given labels and centres -----------------------------------------------
@@ -270,7 +276,7 @@ def within_cluster_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _labelled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sample = _corpus(spark, tables_dir).sample
+    sample = _sample(spark, tables_dir)
     return profiles.labelled_rows(sample, _table(spark, tables_dir, "post_clusters"))
 
 

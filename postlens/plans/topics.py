@@ -268,8 +268,8 @@ def k_sweep(
         except Exception:
             done = set()
     terms = features.ordered_terms(corpus.vocabulary)
-    todo = [k for k in range(k_from, k_to + 1) if k not in done]
-    for k in todo:
+    remaining = [k for k in range(k_from, k_to + 1) if k not in done]
+    for k in remaining:
         kmeans._check_k(k)
     fit_input = kmeans.prepare_fit_input(features.vector_column(corpus.docs, terms))
     norms = vectors.doc_norms(corpus.docs, corpus.doc_terms).persist()
@@ -287,7 +287,7 @@ def k_sweep(
         # Each fit is a chain of small jobs; running a few at once keeps the
         # executors busy.  Every k is independent and seeded.
         with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
-            results = list(pool.map(score_one, todo))
+            results = list(pool.map(score_one, remaining))
     finally:
         fit_input.unpersist()
         norms.unpersist()

@@ -120,3 +120,46 @@ def test_k_sweep_restarts_where_it_stopped(spark, data_root, tmp_path):
     for r in again:
         assert r["wssse"] >= 0
         assert r["silhouette"] is None or -1 <= r["silhouette"] <= 1
+
+
+def test_point_fits_match_brute_force(spark, data_root):
+    points = spark.read.parquet(f"{data_root}/sf0.001/feature_points.parquet")
+    rows = points.orderBy("id").collect()
+    x = np.array([r["features"] for r in rows])
+    sweep = {r["k"]: r for r in kmeans.point_sweep(points, 2, 4).collect()}
+    for k in (2, 3, 4):
+        centres, labelled = kmeans.fit_points(points, k=k)
+        c = np.array(centres)
+        d = ((x[:, None, :] - c[None, :, :]) ** 2).sum(-1)
+        got = {r["id"]: (r["cluster"], r["distance"]) for r in labelled.collect()}
+        for i, r in enumerate(rows):
+            assert got[r["id"]][0] == int(d[i].argmin())
+        assert sweep[k]["wssse"] == pytest.approx(d.min(axis=1).sum(), rel=1e-9)
+        labels = d.argmin(axis=1)
+        if len(set(labels)) > 1:
+            assert sweep[k]["silhouette"] == pytest.approx(_silhouette(x, labels), abs=1e-6)
+        lo, hi = x.min(axis=0), x.max(axis=0)
+        assert ((c >= lo - 1e-9) & (c <= hi + 1e-9)).all()
+
+
+def test_distinct_word_estimate_within_two_percent(spark, data_root):
+    from postlens.operators import cohort, sketches, words
+
+    posts = read_posts(spark, f"{data_root}/sf0.01/posts.parquet")
+    sample = cohort.active_user_posts(posts)
+    exact = words.word_occurrences(sample).count()
+    estimate = sketches.approx_distinct_words(sample).first()["distinct_words"]
+    assert abs(estimate - exact) <= 0.02 * exact
+
+
+def test_cleaned_and_token_variants_label_every_sample_row(spark, data_root):
+    posts = read_posts(spark, f"{data_root}/sf0.001/posts.parquet")
+    sample = topics.Corpus(posts).sample.drop("image_count")
+    want = sorted(map(tuple, sample.collect()), key=repr)
+    cleaned = topics.cluster_posts(posts, k=8, cleaned=True)
+    assert sorted(map(tuple, cleaned.drop("cluster").collect()), key=repr) == want
+    rows, scores = topics.cluster_posts_with_tokens(posts, k=8)
+    assert sorted(map(tuple, rows.drop("tokens", "cluster").collect()), key=repr) == want
+    assert rows.filter(~F.col("cluster").between(0, 7)).count() == 0
+    score = scores.first()
+    assert score["k"] == 8 and 1 <= score["clusters"] <= 8 and score["wssse"] >= 0

@@ -36,6 +36,19 @@ def word_occurrences(sample: DataFrame) -> DataFrame:
 
 def word_counts(sample: DataFrame) -> DataFrame:
     """``(value, count, id)``: the word dictionary with dense ids by value."""
-    return dense_positions(word_occurrences(sample), ["value"], out_col="id").select(
-        "value", "count", "id"
+    return with_word_ids(word_occurrences(sample))
+
+
+def document_word_occurrences(docs: DataFrame) -> DataFrame:
+    """``(value, count)`` from distinct documents: each word of a document
+    counts ``copies`` times, exactly as over the sample rows."""
+    return (
+        docs.select(F.explode(dictionary_words("desc_image")).alias("value"), "copies")
+        .groupBy("value")
+        .agg(F.sum("copies").cast("bigint").alias("count"))
     )
+
+
+def with_word_ids(occurrences: DataFrame) -> DataFrame:
+    """Add dense 0-based ids in code-point order of ``value``."""
+    return dense_positions(occurrences, ["value"], out_col="id").select("value", "count", "id")

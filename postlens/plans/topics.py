@@ -29,8 +29,6 @@ from pyspark.sql import functions as F
 from postlens.functions.text import raw_tokens
 from postlens.operators import cohort, features, kmeans, profiles, vectors, words
 from postlens.operators.features import DOC_KEY, DEFAULT_VOCAB_SIZE
-from postlens.session import default_parallelism
-from postlens.sources.posts import spread
 from postlens.sources.tables import TableSet
 
 
@@ -58,11 +56,7 @@ class Corpus:
 
     @property
     def sample(self) -> DataFrame:
-        def build() -> DataFrame:
-            rows = cohort.active_user_posts(self.posts, self.min_posts)
-            return spread(rows, default_parallelism(self.spark))
-
-        return self._keep("sample", build)
+        return self._keep("sample", lambda: cohort.active_user_posts(self.posts, self.min_posts))
 
     @property
     def docs(self) -> DataFrame:
@@ -70,7 +64,12 @@ class Corpus:
 
     @property
     def word_counts(self) -> DataFrame:
-        return self._keep("word_counts", lambda: words.word_counts(self.sample))
+        # Counted from the documents, which are already spread over the
+        # cluster by their key, with each word weighted by its copies.
+        return self._keep(
+            "word_counts",
+            lambda: words.with_word_ids(words.document_word_occurrences(self.docs)),
+        )
 
     @property
     def vocabulary(self) -> DataFrame:

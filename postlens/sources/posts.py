@@ -51,19 +51,6 @@ def as_posts(df: DataFrame, view_name: str | None = "posts") -> DataFrame:
     return df
 
 
-def spread(df: DataFrame, partitions: int) -> DataFrame:
-    """Spread a table that sits in fewer than ``partitions`` partitions.
-
-    A table stored as one file with one row group is scanned by one task,
-    and caption work fused into that scan would run there too.  A table
-    that already has enough partitions is returned unchanged, so large
-    inputs pay nothing.
-    """
-    if df.rdd.getNumPartitions() < partitions:
-        return df.repartition(partitions)
-    return df
-
-
 def read_posts(
     spark: SparkSession,
     path: str,

@@ -372,7 +372,7 @@ def k_sweep_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Bumped whenever the layout of saved streaming state changes, so a run
 # never resumes from state written in an older layout.
-STATE_LAYOUT = 4
+STATE_LAYOUT = 5
 
 
 def _stream_base(spark: SparkSession, tables_dir: str, name: str) -> str:

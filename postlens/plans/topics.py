@@ -227,7 +227,7 @@ def cluster_posts_with_tokens(
 
 # Bumped whenever scoring changes, so progress from an older version is
 # never reused.
-SWEEP_LAYOUT = 3
+SWEEP_LAYOUT = 4
 
 
 def _sweep_id(posts: DataFrame, min_posts: int, seed: int, cleaned: bool) -> str:

@@ -17,6 +17,8 @@ Tables:
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,12 +47,14 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _folder_key(tables_dir: str) -> str:
+    """A short, stable name for an input folder."""
+    return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def _tables(spark: SparkSession, tables_dir: str, job: str) -> TableSet:
     """The result-table folder of ``job`` for the input folder ``tables_dir``."""
-    import hashlib
-
-    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return TableSet(spark, f"{workspace_dir(spark)}/tables/{job}-{key}")
+    return TableSet(spark, f"{workspace_dir(spark)}/tables/{job}-{_folder_key(tables_dir)}")
 
 
 def _write_one(spark: SparkSession, tables_dir: str, name: str, df: DataFrame) -> DataFrame:
@@ -61,7 +65,7 @@ def _write_one(spark: SparkSession, tables_dir: str, name: str, df: DataFrame) -
 
 def _sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sample for single-pass queries; multi-step vector work goes
-    through :class:`topics.Corpus`, which also spreads and caches it."""
+    through :class:`topics.Corpus`, which caches it and its documents."""
     return cohort.active_user_posts(_posts(spark, tables_dir))
 
 
@@ -376,10 +380,7 @@ STATE_LAYOUT = 5
 
 
 def _stream_base(spark: SparkSession, tables_dir: str, name: str) -> str:
-    import hashlib
-
-    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{workspace_dir(spark)}/streams/v{STATE_LAYOUT}/{name}-{key}"
+    return f"{workspace_dir(spark)}/streams/v{STATE_LAYOUT}/{name}-{_folder_key(tables_dir)}"
 
 
 def _posts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

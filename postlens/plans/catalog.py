@@ -216,7 +216,9 @@ def empty_vector_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, words and tokens that survive each text stage."""
     c = _corpus(spark, tables_dir)
-    return features.feature_coverage(c.sample, c.word_counts, c.docs, c.vocabulary, c.doc_terms)
+    return features.feature_coverage(
+        c.sample, c.word_occurrences, c.docs, c.vocabulary, c.doc_terms
+    )
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:

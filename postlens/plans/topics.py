@@ -63,20 +63,26 @@ class Corpus:
         return self._keep("docs", lambda: features.sample_documents(self.sample))
 
     @property
-    def word_counts(self) -> DataFrame:
-        # Counted from the documents, which are already spread over the
-        # cluster by their key, with each word weighted by its copies.
+    def word_occurrences(self) -> DataFrame:
+        """``(value, count)``: counted from the documents, which are already
+        spread over the cluster by their key, each word weighted by its
+        copies."""
         return self._keep(
-            "word_counts",
-            lambda: words.with_word_ids(words.document_word_occurrences(self.docs)),
+            "word_occurrences", lambda: words.document_word_occurrences(self.docs)
         )
 
+    @property
+    def word_counts(self) -> DataFrame:
+        """The dictionary with dense ids; ids are computed only when this
+        table itself is wanted."""
+        return self._keep("word_counts", lambda: words.with_word_ids(self.word_occurrences))
+
     @property
     def vocabulary(self) -> DataFrame:
         def build() -> DataFrame:
             if self.cleaned:
-                return features.cleaned_vocabulary(self.word_counts, self.vocab_size)
-            return features.vocabulary(self.word_counts, self.vocab_size)
+                return features.cleaned_vocabulary(self.word_occurrences, self.vocab_size)
+            return features.vocabulary(self.word_occurrences, self.vocab_size)
 
         return self._keep("vocabulary", build)
 

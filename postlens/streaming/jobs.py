@@ -10,10 +10,12 @@ arrived, the result equals that of the batch job.
   their user qualifies: a user's non-blank posts are held as pending rows
   until the user's count of non-null captions reaches the threshold, then
   released together with all later posts.  It is written with
-  ``foreachBatch`` and per-batch state tables (see
-  :class:`~postlens.streaming.source.BatchLog`), so each batch is a few
-  joins and partial aggregations keyed by user, word or cluster, with hot
-  users split off exactly as in the batch join.  Pending rows are bounded:
+  ``foreachBatch`` and state kept by batch id (see
+  :class:`~postlens.streaming.source.BatchLog`): counts, dictionary,
+  cluster words and account rows as per-batch deltas with a snapshot every
+  few batches, so each batch writes in proportion to its own size.  Each
+  batch is a few joins and partial aggregations keyed by user, word or
+  cluster, with hot users split off exactly as in the batch join.  Pending rows are bounded:
   a user has fewer than ``min_posts`` non-null captions while waiting.
   Per batch it also maintains the dictionary word counts, the per-cluster
   word counts for a fixed label table, the account rows of the sample and,

@@ -466,6 +466,11 @@ def streaming_cluster_assignment(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
+def streaming_centre_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each streaming k-means centre moved in each batch."""
+    return _sample_stream(spark, tables_dir, kmeans_k=8).centre_drift()
+
+
 def streaming_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """k=8 centres of the sample's token vectors, updated per batch with
     older posts weighted down."""

@@ -333,6 +333,24 @@ class SampleStream:
     def centres(self) -> DataFrame:
         return self.log.state("centres", self.log.last(), "cluster int, term string, weight double")
 
+    def centre_drift(self) -> DataFrame:
+        """``(batch, cluster, shift)``: how far each centre moved in each
+        committed batch after the first, by Euclidean distance."""
+        ddl = "cluster int, term string, weight double"
+        done = self.log._committed()
+        parts = []
+        for before, after in zip(done, done[1:]):
+            shift = vectors.centre_shift(
+                self.log.state("centres", before, ddl), self.log.state("centres", after, ddl)
+            )
+            parts.append(shift.select(F.lit(after).cast("bigint").alias("batch"), "cluster", "shift"))
+        if not parts:
+            return self.spark.createDataFrame([], "batch bigint, cluster int, shift double")
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
 
 def cluster_assignment_stream(
     stream: DataFrame, centres: DataFrame, base: str

@@ -103,6 +103,9 @@ def test_streaming_kmeans_keeps_k_centres(spark, split):
     assert clusters and clusters <= set(range(8))
     assert centres.filter("weight <= 0").count() == 0
     assert os.path.isdir(base)
+    drift = job.centre_drift().collect()
+    assert all(r["shift"] >= 0 for r in drift)
+    assert {r["batch"] for r in drift} <= set(range(1, PARTS))
 
 
 def test_sample_stream_with_snapshots(spark, data_root, monkeypatch):

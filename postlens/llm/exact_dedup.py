@@ -2,7 +2,9 @@
 
 Rows are dealt into ranges of the normalised text (Spark samples the
 splitters), sorted within each range with spilling to disk, and compared in
-full with their neighbours, so equal texts meet without a hash table.
+full with their neighbours, so equal texts meet without a hash table.  The
+ranges are cut by a text's first characters and then by a hash of all of it:
+splitters stay short, and texts that share a long opening still spread.
 
 A text with very many copies would fill one range.  Such texts are found by
 an exact count first and their copies dealt into several pieces by id; each
@@ -19,6 +21,10 @@ from postlens.llm.columns import WHITE_SPACE, with_results
 from postlens.session import default_parallelism, materialize
 
 
+#: Characters of a text that the range splitters hold.
+OPENING_CHARS = 32
+
+
 def normalised(text: Column) -> Column:
     """``text`` with each run of ASCII white space as one blank; null is empty."""
     return F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE, " ")
@@ -58,9 +64,10 @@ def _compare(rows: DataFrame) -> DataFrame:
     dealt = (
         hashed.join(frequent, "text_hash", "left")
         .withColumn("piece", F.coalesce(F.pmod(F.xxhash64("id"), "pieces"), F.lit(0)))
-        .repartitionByRange(parts, "text", "piece")
+        .withColumn("opening", F.substring("text", 1, OPENING_CHARS))
+        .repartitionByRange(parts, "opening", "text_hash", "piece")
     )
-    equal = Window.partitionBy("text", "piece").orderBy(F.col("id").asc_nulls_last())
+    equal = Window.partitionBy("opening", "text_hash", "piece", "text").orderBy(F.col("id").asc_nulls_last())
     whole = equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     compared = dealt.select(
         "row",

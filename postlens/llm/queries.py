@@ -6,16 +6,98 @@ document, page, piece or neighbour, with digests in place of long texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from postlens.llm.bpe import decode_ids, encode_texts
 from postlens.llm.exact_dedup import mark_exact_copies
+from postlens.llm.language import fit_languages, identify_language
+from postlens.llm.packing import pack_pieces, token_pieces
+from postlens.llm.quality import fit_quality, score_quality
+from postlens.llm.samples import held_out
+from postlens.llm.secrets import find_secrets, listed
+
+#: Score from which a text counts as good.
+GOOD_FROM = 0.3
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def _digest(text: Column) -> Column:
+    return F.sha2(text.cast("binary"), 256)
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the document its exact copies are reduced to."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return mark_exact_copies(docs)
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learnt without the held-out fold."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    learnt = ~held_out(F.col("doc_id"))
+    labels = _table(spark, folder, "labels").select("doc_id", "quality")
+    model = fit_quality(docs.where(learnt), labels.where(learnt))
+    scored = score_quality(docs, model)
+    return scored.select(
+        "doc_id",
+        held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"),
+    )
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of the credentials in every document."""
+    found = find_secrets(_table(spark, folder, "documents").select("doc_id", "text"))
+    kinds = F.col("spans.kind")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(kinds, lambda k: k == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["kind"] != "guess")
+    return found.select(
+        "doc_id",
+        count("assign"),
+        count("access"),
+        count("hex"),
+        _digest(listed(base)).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt without the held-out fold."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    model = fit_languages(docs.where(~held_out(F.col("doc_id"))))
+    found = identify_language(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document and their decoded text, as digests."""
+    tokenizer = _tokenizer("byte_bpe_50k.json")
+    encoded = encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), tokenizer)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decode_ids(encoded, tokenizer).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        _digest(ids).alias("ids_sha256"),
+        _digest(F.col("decoded")).alias("decoded_sha256"),
+    )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every piece of every document in training sequences."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return pack_pieces(token_pieces(docs, _tokenizer("word_bpe_49k.json")))

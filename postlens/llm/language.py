@@ -100,9 +100,9 @@ def fit_languages(
     """Learn from the labelled rows of ``docs``: about ``per_language`` rows of
     each language, which bounds what reaches the driver.  None without any."""
 
-    @F.pandas_udf("array<float>")
+    @F.pandas_udf("binary")
     def profiles(texts: pd.Series) -> pd.Series:
-        return pd.Series([letter_profile(t) for t in texts])
+        return pd.Series([letter_profile(t).tobytes() for t in texts], dtype=object)
 
     labelled = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     labelled = labelled.where("lang is not null and text rlike '\\\\p{L}'")
@@ -111,7 +111,7 @@ def fit_languages(
     if not rows:
         return None
     rows.sort(key=lambda r: (r["lang"], r["id"] is None, r["id"]))
-    x = np.array([r["profile"] for r in rows], np.float32)
+    x = np.array([np.frombuffer(r["profile"], np.float32) for r in rows])
     lang = np.array([r["lang"] for r in rows])
     family_of = {code: name for name, codes in families.items() for code in codes}
     family = np.array([family_of.get(code, code) for code in lang])

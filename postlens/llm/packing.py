@@ -26,6 +26,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -222,9 +223,30 @@ class WordTokenizer:
         self.words = re.compile(pattern.replace(r"\p{L}", letters).replace(r"\p{N}", numbers))
         special = "|".join(re.escape(t["content"]) for t in spec["added_tokens"])
         self.unusual = re.compile(rf"[^\x09-\x0d\x20-\x7e\xa0-ɏ]|{special}")
-        self.letters = byte_letters()
+        self.merged, self.ids = self._merges(spec["model"])
         self.known: dict[str, bytes] = {}
 
+    @staticmethod
+    def _merges(model: dict) -> tuple[tiktoken.Encoding, np.ndarray]:
+        """The same merges on bytes, and the vocabulary's id of each rank.
+
+        The end of a word is byte 0xFF, which occurs in no text.  It joins the
+        last letter before anything else merges, so those pairs rank first.
+        """
+        byte_of = {c: b for b, c in byte_letters().items()}
+        end, tokens = model["end_of_word_suffix"], []
+        for token, number in model["vocab"].items():
+            ends = token.endswith(end) and token != end
+            word = token.removesuffix(end) if ends else token
+            if all(c in byte_of for c in word):
+                data = bytes(byte_of[c] for c in word)
+                first = 0 if ends and len(data) == 1 else 1
+                tokens.append((first, number, data + b"\xff" * ends))
+        tokens.sort()
+        ranks = {data: n for n, (_, _, data) in enumerate(tokens)}
+        ids = np.array([number for _, number, _ in tokens], "<u4")
+        return tiktoken.Encoding("words", pat_str=".", mergeable_ranks=ranks, special_tokens={}), ids
+
     @staticmethod
     def _latin(kind: str) -> str:
         return "".join(re.escape(c) for c in map(chr, range(0x250)) if unicodedata.category(c)[0] == kind)
@@ -232,11 +254,8 @@ class WordTokenizer:
     def _word(self, word: str) -> bytes:
         if len(self.known) >= _REMEMBERED:
             self.known.clear()
-        if not word.isascii():
-            tokens = self.whole.model.tokenize(word.encode().decode("latin-1").translate(self.letters))
-        else:
-            tokens = self.whole.model.tokenize(word)
-        ids = self.known[word] = np.array([t.id for t in tokens], "<u4").tobytes()
+        ranks = self.merged._encode_single_piece(word.encode() + b"\xff")
+        ids = self.known[word] = self.ids[ranks].tobytes()
         return ids
 
     def encode(self, text: str) -> bytes:

@@ -18,6 +18,7 @@ from postlens.llm.packing import pack_pieces, token_pieces
 from postlens.llm.quality import fit_quality, score_quality
 from postlens.llm.samples import held_out
 from postlens.llm.secrets import find_secrets, listed
+from postlens.llm.simhash import mark_near_copies
 
 #: Score from which a text counts as good.
 GOOD_FROM = 0.3
@@ -101,3 +102,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every piece of every document in training sequences."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return pack_pieces(token_pieces(docs, _tokenizer("word_bpe_49k.json")))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document and its group of near copies."""
+    return mark_near_copies(_table(spark, folder, "documents").select("doc_id", "text"))

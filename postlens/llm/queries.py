@@ -19,6 +19,7 @@ from postlens.llm.quality import fit_quality, score_quality
 from postlens.llm.samples import held_out
 from postlens.llm.secrets import find_secrets, listed
 from postlens.llm.simhash import mark_near_copies
+from postlens.llm.substrings import remove_repeats
 
 #: Score from which a text counts as good.
 GOOD_FROM = 0.3
@@ -107,3 +108,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of every document and its group of near copies."""
     return mark_near_copies(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is left without its repeated passages."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return remove_repeats(docs).select("doc_id", "n_words", "n_removed", _digest(F.col("text")).alias("kept_sha256"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from postlens.llm.bpe import decode_ids, encode_texts
 from postlens.llm.exact_dedup import mark_exact_copies
+from postlens.llm.hnsw import nearest
 from postlens.llm.language import fit_languages, identify_language
 from postlens.llm.packing import pack_pieces, token_pieces
 from postlens.llm.quality import fit_quality, score_quality
@@ -20,6 +21,7 @@ from postlens.llm.samples import held_out
 from postlens.llm.secrets import find_secrets, listed
 from postlens.llm.simhash import mark_near_copies
 from postlens.llm.substrings import remove_repeats
+from postlens.llm.warc_zip import archive_pages
 
 #: Score from which a text counts as good.
 GOOD_FROM = 0.3
@@ -114,3 +116,14 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document is left without its repeated passages."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return remove_repeats(docs).select("doc_id", "n_words", "n_removed", _digest(F.col("text")).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as it comes back from the WARC packages it was written to."""
+    return archive_pages(_table(spark, folder, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth embedding."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return nearest(vectors, vectors.where("vec_id % 20 = 0"))

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm.columns import with_results
+from postlens.session import scratch_path
 
 _GRAM = 8
 #: Most windows in one path; their marks fit in a 64-bit number.
@@ -176,13 +177,20 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.struct(*[F.col(c) for c in rest.columns]).alias("row"),
         F.coalesce(F.col(text_col), F.lit("")).alias("text"),
     ).withColumn("key", F.xxhash64("row", "text"))
-    keyed = texts.select("key", "text")
 
-    paths = keyed.mapInArrow(_find_paths(window), "key long, least long, path int, own boolean")
+    # Finding the paths costs more than storing them.
+    spark = docs.sparkSession
+    stored = scratch_path(spark, "paths")
+    texts.select("key", "text").mapInArrow(
+        _find_paths(window), "key long, least long, path int, own boolean"
+    ).write.parquet(stored)
+    paths = spark.read.parquet(stored)
     again = paths.groupBy("least").agg(F.count(F.lit(1)).alias("n"), F.bool_or("own").alias("own")).where("n > 1 or own")
     chosen = paths.join(again.select("least"), "least").groupBy("key").agg(F.collect_set("path").alias("paths"))
     # Rows that repeat as a whole share a key; each of them opens its paths.
-    opened = keyed.join(chosen, "key").mapInArrow(
+    # The texts are joined here and at the end with all their columns, so that
+    # Spark shuffles them once for both.
+    opened = texts.join(chosen, "key").mapInArrow(
         _open_paths(window), "key long, path int, least long, whole long, windows array<int>"
     )
 

@@ -35,7 +35,7 @@ from postlens.llm.bpe import byte_letters
 from postlens.session import arrow_transfers, default_parallelism, materialize
 
 #: Words whose ids a worker remembers; beyond it, it starts anew.
-_REMEMBERED = 600_000
+_REMEMBERED = 300_000
 
 #: A kind of sequence: how many there are, and their lengths with counts.
 Kind = tuple[int, dict[int, int]]

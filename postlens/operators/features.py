@@ -209,7 +209,9 @@ def vector_column(docs: DataFrame, terms: list[str], cleaned: bool = False) -> D
     from pyspark.ml.feature import CountVectorizerModel
 
     tokens = dictionary_words("desc_image") if cleaned else raw_tokens("desc_image")
+    # A sample without letters has no terms; its vectors are zero.  No token
+    # equals the stand-in, since tokens hold no white space.
     model = CountVectorizerModel.from_vocabulary(
-        terms, inputCol="_tokens", outputCol="features"
+        terms or [" "], inputCol="_tokens", outputCol="features"
     )
     return model.transform(docs.withColumn("_tokens", tokens)).drop("_tokens")

@@ -378,7 +378,10 @@ def k_sweep_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Bumped whenever the layout of saved streaming state changes, so a run
 # never resumes from state written in an older layout.
-STATE_LAYOUT = 5
+STATE_LAYOUT = 6
+
+# Files of the posts table that one micro-batch reads at most.
+STREAM_FILES = 1000
 
 
 def _stream_base(spark: SparkSession, tables_dir: str, name: str) -> str:
@@ -386,9 +389,13 @@ def _stream_base(spark: SparkSession, tables_dir: str, name: str) -> str:
 
 
 def _posts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postlens.streaming.source import posts_stream
+    from postlens.streaming.source import is_folder, posts_stream
 
     schema = _posts(spark, tables_dir).schema
+    path = f"{tables_dir.rstrip('/')}/posts.parquet"
+    if is_folder(spark, path):
+        return posts_stream(spark, path, schema, max_files_per_trigger=STREAM_FILES)
+    # A single file can only be streamed as a member of its folder.
     return posts_stream(spark, tables_dir, schema, file_glob="posts.parquet")
 
 

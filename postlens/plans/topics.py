@@ -19,6 +19,7 @@ Jobs:
 from __future__ import annotations
 
 import hashlib
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from postlens.functions.text import raw_tokens
 from postlens.operators import cohort, features, kmeans, profiles, vectors, words
 from postlens.operators.features import DOC_KEY, DEFAULT_VOCAB_SIZE
+from postlens.session import materialize
 from postlens.sources.tables import TableSet
 
 
@@ -172,7 +174,8 @@ def cluster_posts(
     doc_labels = vectors.nearest_centres(
         corpus.docs, corpus.doc_terms, fitted.table, labels=fitted.labels
     )
-    labelled = _labelled_sample(corpus, doc_labels)
+    # Both tables below use these labels; they are narrow and computed once.
+    labelled = _labelled_sample(corpus, materialize(doc_labels))
     if output is None:
         return labelled
     try:
@@ -233,13 +236,24 @@ def cluster_posts_with_tokens(
 
 # Bumped whenever scoring changes, so progress from an older version is
 # never reused.
-SWEEP_LAYOUT = 4
+SWEEP_LAYOUT = 5
 
 
 def _sweep_id(posts: DataFrame, min_posts: int, seed: int, cleaned: bool) -> str:
-    """A stable name for one sweep, so a restart finds its own progress."""
-    plan = posts.semanticHash() if hasattr(posts, "semanticHash") else 0
-    key = f"{SWEEP_LAYOUT}|{plan}|{min_posts}|{seed}|{cleaned}"
+    """A name for one sweep, so a restart finds its own progress.
+
+    It depends on the query and on the paths, sizes and times of the files
+    read, so changed data starts anew.  Input that isn't read from files gets
+    a new name each time.
+    """
+    files = posts.inputFiles()
+    state = uuid.uuid4().hex
+    if files:
+        listed = posts.sparkSession.read.format("binaryFile").load(files)
+        stamp = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+        state = str(tuple(listed.agg(F.count(F.lit(1)), F.sum(stamp)).first()))
+    plan = posts._jdf.queryExecution().optimizedPlan().canonicalized().toString()
+    key = f"{SWEEP_LAYOUT}|{plan}|{state}|{min_posts}|{seed}|{cleaned}"
     return hashlib.sha1(key.encode()).hexdigest()[:16]
 
 

@@ -264,10 +264,12 @@ class SampleStream:
             centres = centres.persist()
             if centres.limit(1).count() == 0:
                 # Nothing to seed from yet; carry empty state forward.
+                log.write_state("centres_before", batch_id, centres)
                 log.write_state("centres", batch_id, centres)
                 log.write_state("centre_weights", batch_id, weights)
                 terms.unpersist()
                 return
+        log.write_state("centres_before", batch_id, centres)
         labels = sorted(int(r["cluster"]) for r in weights.select("cluster").collect())
         labelled = vectors.nearest_centres(docs, terms, centres, labels=labels)
         sums = vectors.cluster_sums(labelled, terms)
@@ -287,10 +289,14 @@ class SampleStream:
             .select(
                 "cluster",
                 "term",
-                (
+                # A centre without any rows so far stays where it is.
+                F.when(
+                    F.col("mass") > 0,
                     (F.coalesce("weight", F.lit(0.0)) * F.col("old") + F.coalesce("y", F.lit(0.0)))
-                    / F.when(F.col("mass") > 0, F.col("mass")).otherwise(F.lit(1.0))
-                ).alias("weight"),
+                    / F.col("mass"),
+                )
+                .otherwise(F.coalesce("weight", F.lit(0.0)))
+                .alias("weight"),
             )
             .filter(F.col("weight") != 0)
         )
@@ -335,15 +341,15 @@ class SampleStream:
 
     def centre_drift(self) -> DataFrame:
         """``(batch, cluster, shift)``: how far each centre moved in each
-        committed batch after the first, by Euclidean distance."""
+        committed batch, by Euclidean distance; the first batch moves them
+        from their seeds."""
         ddl = "cluster int, term string, weight double"
-        done = self.log._committed()
         parts = []
-        for before, after in zip(done, done[1:]):
+        for batch in self.log._committed():
             shift = vectors.centre_shift(
-                self.log.state("centres", before, ddl), self.log.state("centres", after, ddl)
+                self.log.state("centres_before", batch, ddl), self.log.state("centres", batch, ddl)
             )
-            parts.append(shift.select(F.lit(after).cast("bigint").alias("batch"), "cluster", "shift"))
+            parts.append(shift.select(F.lit(batch).cast("bigint").alias("batch"), "cluster", "shift"))
         if not parts:
             return self.spark.createDataFrame([], "batch bigint, cluster int, shift double")
         out = parts[0]

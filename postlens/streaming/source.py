@@ -33,6 +33,14 @@ def posts_stream(
     return reader.parquet(folder)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in any file system Spark reads."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    return target.getFileSystem(conf).getFileStatus(target).isDirectory()
+
+
 def run_to_end(writer, checkpoint: str) -> None:
     """Start a configured ``DataStreamWriter``, process all available input
     and wait until it stops."""

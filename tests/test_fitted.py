@@ -163,3 +163,10 @@ def test_cleaned_and_token_variants_label_every_sample_row(spark, data_root):
     assert rows.filter(~F.col("cluster").between(0, 7)).count() == 0
     score = scores.first()
     assert score["k"] == 8 and 1 <= score["clusters"] <= 8 and score["wssse"] >= 0
+
+
+def test_sample_without_letters_is_one_cluster(spark, data_root):
+    schema = spark.read.parquet(f"{data_root}/sf0.001/posts.parquet").schema
+    row = dict.fromkeys(schema.names) | {"username": "a", "desc_image": "123 !!"}
+    posts = spark.createDataFrame([row | {"id": n} for n in range(30)], schema)
+    assert [r["cluster"] for r in topics.cluster_posts(posts, k=2).collect()] == [0] * 30

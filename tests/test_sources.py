@@ -91,3 +91,10 @@ def test_jdbc_tables_replace_job_outputs(spark):
     row = sink.read("CLUSTER_WORDS").first()
     assert row[1] == '["a","b"]'
     assert sink.read("WSSE").count() == 1
+
+
+def test_overwrite_guard_knows_schemas():
+    from postlens.sources.jdbc import _same_table
+
+    assert _same_table("public.posts", "posts") and _same_table('"Posts"', "public.posts")
+    assert not _same_table("public.posts", "archive.posts") and not _same_table("posts", "accounts")

@@ -105,7 +105,20 @@ def test_streaming_kmeans_keeps_k_centres(spark, split):
     assert os.path.isdir(base)
     drift = job.centre_drift().collect()
     assert all(r["shift"] >= 0 for r in drift)
-    assert {r["batch"] for r in drift} <= set(range(1, PARTS))
+    assert {r["batch"] for r in drift} <= set(range(PARTS)) and drift
+
+
+def test_registered_streams_read_folders(spark, data_root):
+    """A table stored as a folder of files gives what its batch query gives."""
+    from postlens.plans import catalog
+
+    tables = tempfile.mkdtemp(prefix="tables-")
+    for name in ("posts", "post_clusters", "centres"):
+        table = spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet")
+        table.repartition(4).write.parquet(f"{tables}/{name}.parquet")
+    for name in ("user_post_counts", "accounts"):
+        streamed = getattr(catalog, f"streaming_{name}")(spark, tables)
+        assert_same_rows(streamed.collect(), getattr(catalog, name)(spark, tables).collect())
 
 
 def test_sample_stream_with_snapshots(spark, data_root, monkeypatch):

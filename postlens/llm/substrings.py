@@ -56,6 +56,16 @@ def _rolling(values: np.ndarray, size: int) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(29))
 
 
+def _sliding_min(values: np.ndarray, size: int) -> np.ndarray:
+    """The least of each run of ``size`` values, by doubling."""
+    done = 1
+    while 2 * done <= size:
+        values = np.minimum(values[:-done], values[done:])
+        done *= 2
+    rest = size - done
+    return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
+
+
 class Paths:
     """The paths of one text: least hash, first window, and all windows."""
 
@@ -73,8 +83,7 @@ class Paths:
             return
         values = np.array([known[w] for w in self.words], np.uint64)
         self.windows = _rolling(values, window)
-        grams = np.lib.stride_tricks.sliding_window_view(_rolling(values, _GRAM), window - _GRAM + 1)
-        least = grams.min(axis=1)
+        least = _sliding_min(_rolling(values, _GRAM), window - _GRAM + 1)
         first = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
         within = np.arange(len(least)) - np.repeat(first, np.diff(np.append(first, len(least))))
         self.starts = np.flatnonzero(within % _PATH == 0)
@@ -85,6 +94,9 @@ class Paths:
 
     def repeating(self) -> np.ndarray:
         """For each path, whether one of its windows occurs again in this text."""
+        ordered = np.sort(self.windows)
+        if not (ordered[1:] == ordered[:-1]).any():
+            return np.zeros(len(self.starts), bool)
         _, place, counts = np.unique(self.windows, return_inverse=True, return_counts=True)
         again = np.append(0, np.cumsum(counts[place] > 1))
         return again[self.ends()] > again[self.starts]

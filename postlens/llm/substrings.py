@@ -206,11 +206,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         _open_paths(window), "key long, path int, least long, whole long, windows array<int>"
     )
 
+    # The condition always holds.  Stated here, it is not added to some of the
+    # uses below only, which would keep them from sharing a shuffle.
+    opened = opened.where("least is not null and whole is not null")
     distinct = opened.groupBy("least", "whole", "windows").agg(F.count(F.lit(1)).alias("copies"))
     whole = distinct.where("copies > 1").select("least", "whole", F.lit(-1).cast("long").alias("mask"))
     # All three uses of the distinct paths need the copies, so that they read
     # one shuffle and open the paths once.
-    inside = distinct.select("least", "whole", "copies", F.posexplode("windows").alias("n", "window"))
+    inside = distinct.select("least", "whole", "copies", F.posexplode_outer("windows").alias("n", "window"))
     common = inside.groupBy("least", "window").agg(F.sum("copies").alias("times")).where("times > 1")
     single = inside.where("copies = 1").join(common, ["least", "window"]).select("least", "whole", F.expr("shiftleft(1L, n)").alias("mask"))
     masks = whole.unionByName(single).groupBy("least", "whole").agg(F.bit_or("mask").alias("mask"))

@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 
 #: Characters from which a text is cut into parts.
 LONG_TEXT = 32_768
+#: Texts whose tokens a worker holds before it hands them on.
+_AT_ONCE = 256
 
 Encode = Callable[[str], np.ndarray]
 
@@ -61,7 +64,13 @@ def load_byte_bpe(path: str) -> tiktoken.Encoding:
 
 def _encoder(path: str) -> Encode:
     bpe = load_byte_bpe(path)
-    return lambda text: np.array(bpe.encode(text, allowed_special="all"), np.int32)
+    return lambda text: bpe.encode_to_numpy(text, allowed_special="all").astype(np.int32)
+
+
+def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in batches:
+        for at in range(0, len(batch), _AT_ONCE):
+            yield batch.slice(at, _AT_ONCE)
 
 
 def join_encodings(
@@ -115,10 +124,13 @@ def encode_texts(docs: DataFrame, tokenizer: str, text_col: str = "text", long_t
     tokens become those tokens.
     """
 
-    @F.pandas_udf("array<int>")
-    def encoded(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<int>")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = _encoder(tokenizer)
-        return pd.Series([encode(t or "") for t in texts], dtype=object)
+        for texts in _slices(batches):
+            ids = [encode(t or "") for t in texts.to_pylist()]
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
 
     rest = docs.drop(text_col)
     packed = docs.select(F.struct(*[F.col(c) for c in rest.columns], F.lit(0).alias("_")).alias("row"), F.col(text_col).alias("text"))
@@ -169,10 +181,10 @@ def decode_ids(encoded: DataFrame, tokenizer: str, ids_col: str = "ids", text_co
     Bytes that form no character become U+FFFD; null ids give null.
     """
 
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = load_byte_bpe(tokenizer)
-        for ids in batches:
-            yield pd.Series([None if i is None else bpe.decode(i.tolist()) for i in ids], dtype=object)
+        for ids in _slices(batches):
+            yield pa.array([None if i is None else bpe.decode(i) for i in ids.to_pylist()], pa.string())
 
-    decode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return encoded.withColumn(text_col, F.pandas_udf(decode, "string")(F.col(ids_col)))
+    return encoded.withColumn(text_col, decoded(ids_col))

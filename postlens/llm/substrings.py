@@ -200,11 +200,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     again = paths.groupBy("least").agg(F.count(F.lit(1)).alias("n"), F.bool_or("own").alias("own")).where("n > 1 or own")
     chosen = paths.join(again.select("least"), "least").groupBy("key").agg(F.collect_set("path").alias("paths"))
     # Rows that repeat as a whole share a key; each of them opens its paths.
-    # The texts are joined here and at the end with all their columns, so that
-    # Spark shuffles them once for both.
-    opened = texts.join(chosen, "key").mapInArrow(
+    stored = scratch_path(spark, "opened-paths")
+    texts.join(chosen, "key").mapInArrow(
         _open_paths(window), "key long, path int, least long, whole long, windows array<int>"
-    )
+    ).write.parquet(stored)
+    opened = spark.read.parquet(stored)
 
     # The condition always holds.  Stated here, it is not added to some of the
     # uses below only, which would keep them from sharing a shuffle.

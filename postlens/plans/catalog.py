@@ -28,6 +28,7 @@ from postlens.operators import (
     history,
     kmeans,
     profiles,
+    reports,
     sketches,
     vectors,
     words,
@@ -308,6 +309,21 @@ def approx_cluster_heavy_words(spark: SparkSession, tables_dir: str) -> DataFram
     return sketches.cluster_heavy_words(_labelled_rows(spark, tables_dir))
 
 
+def cluster_top_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per given label: the ten users with most posts."""
+    return reports.top_users(user_cluster_mix(spark, tables_dir))
+
+
+def cluster_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per given label: the twenty words that set it apart."""
+    return reports.keywords(cluster_word_counts_nonblank(spark, tables_dir))
+
+
+def hashtag_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hashtag: its posts, its users and its most common given label."""
+    return reports.hashtag_clusters(_posts(spark, tables_dir), _table(spark, tables_dir, "post_clusters"))
+
+
 # --- clustering -------------------------------------------------------------
 
 

@@ -142,14 +142,13 @@ def _open_paths(window: int):
                 if rows:
                     keys, numbers, least, whole, inside = zip(*rows, strict=True)
                     offsets = np.append(0, np.cumsum([len(i) for i in inside])).astype(np.int32)
-                    short = (np.concatenate(inside) >> np.uint64(32)).astype(np.uint32).view(np.int32)
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.array(keys, pa.int64()),
                             pa.array(numbers, pa.int32()),
                             pa.array(np.array(least, np.uint64).view(np.int64)),
                             pa.array(np.array(whole, np.uint64).view(np.int64)),
-                            pa.ListArray.from_arrays(pa.array(offsets), pa.array(short)),
+                            pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(inside).view(np.int64))),
                         ],
                         ["key", "path", "least", "whole", "windows"],
                     )
@@ -202,7 +201,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # Rows that repeat as a whole share a key; each of them opens its paths.
     stored = scratch_path(spark, "opened-paths")
     texts.join(chosen, "key").mapInArrow(
-        _open_paths(window), "key long, path int, least long, whole long, windows array<int>"
+        _open_paths(window), "key long, path int, least long, whole long, windows array<long>"
     ).write.parquet(stored)
     opened = spark.read.parquet(stored)
 

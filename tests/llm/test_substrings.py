@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from postlens.llm.substrings import remove_repeats
+from postlens.llm.substrings import Paths, remove_repeats
 
 
 def expected(rows, size):
@@ -43,3 +43,12 @@ def test_documents(spark, size):
 
 def test_no_documents(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_windows_alike_in_half_their_hash(spark):
+    phrase = " ".join(f"p{n}" for n in range(89909, 89917))
+    texts = [f"a{n} b{n} {phrase}" for n in (70780, 237792)]
+    one, other = (int(Paths(t, 10).windows[0]) for t in texts)
+    assert one != other and one >> 32 == other >> 32
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(tuple(r) for r in remove_repeats(docs, window=10).collect()) == [(n, t, 10, 0) for n, t in enumerate(texts)]

@@ -10,7 +10,8 @@ hash occurs again can hold a repeated window:
   distinct one is opened once and its single windows are counted.
 
 The repeated windows then go back to their places in the documents, where the
-path is computed again from the words and must match before any word is cut.
+path is computed again from the words and must match in all its windows before
+any word is cut.
 """
 
 from __future__ import annotations
@@ -104,6 +105,10 @@ class Paths:
     def part(self, path: int) -> np.ndarray:
         return self.windows[self.starts[path] : self.ends()[path]]
 
+    def whole(self, path: int) -> int:
+        """One hash of all windows of a path, as a signed number."""
+        return int(np.uint64(xxhash.xxh64_intdigest(self.part(path).tobytes())).view(np.int64))
+
 
 def _find_paths(window: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,9 +141,7 @@ def _open_paths(window: int):
                     for path in chosen:
                         # A key that two texts share may name a path too many.
                         if path < len(paths.starts):
-                            inside = paths.part(path)
-                            whole = xxhash.xxh64_intdigest(inside.tobytes())
-                            rows.append((key, path, paths.least[path], whole, inside))
+                            rows.append((key, path, paths.least[path], paths.whole(path), paths.part(path)))
                 if rows:
                     keys, numbers, least, whole, inside = zip(*rows, strict=True)
                     offsets = np.append(0, np.cumsum([len(i) for i in inside])).astype(np.int32)
@@ -147,7 +150,7 @@ def _open_paths(window: int):
                             pa.array(keys, pa.int64()),
                             pa.array(numbers, pa.int32()),
                             pa.array(np.array(least, np.uint64).view(np.int64)),
-                            pa.array(np.array(whole, np.uint64).view(np.int64)),
+                            pa.array(whole, pa.int64()),
                             pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(inside).view(np.int64))),
                         ],
                         ["key", "path", "least", "whole", "windows"],
@@ -165,7 +168,7 @@ def _cut(text: str | None, marks: list | None, window: int) -> tuple[str, int, i
     steps = np.zeros(len(paths.words) + 1, np.int32)
     for mark in marks:
         path = mark["path"]
-        if path < len(paths.starts) and int(paths.least[path].view(np.int64)) == mark["least"]:
+        if path < len(paths.starts) and paths.whole(path) == mark["whole"]:
             first = int(paths.starts[path])
             for n in range(len(paths.part(path))):
                 if mark["mask"] >> n & 1:
@@ -220,7 +223,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         opened.select("key", "path", "least", "whole")
         .join(masks, ["least", "whole"])
         .groupBy("key")
-        .agg(F.collect_set(F.struct("path", "least", "mask")).alias("marks"))
+        .agg(F.collect_set(F.struct("path", "whole", "mask")).alias("marks"))
     )
 
     @F.pandas_udf("text string, n_words long, n_removed long")

@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from postlens.llm.substrings import Paths, remove_repeats
+from postlens.llm.substrings import Paths, _cut, remove_repeats
 
 
 def expected(rows, size):
@@ -52,3 +52,16 @@ def test_windows_alike_in_half_their_hash(spark):
     assert one != other and one >> 32 == other >> 32
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert sorted(tuple(r) for r in remove_repeats(docs, window=10).collect()) == [(n, t, 10, 0) for n, t in enumerate(texts)]
+
+
+def test_marks_of_another_path_cut_nothing():
+    phrase = " ".join(f"p{n}" for n in range(89909, 89917))
+    text, other = f"a1 b1 {phrase}", f"a2 b2 {phrase}"
+    own, foreign = Paths(text, 10), Paths(other, 10)
+    assert own.least[0] == foreign.least[0]
+
+    def mark(paths):
+        return {"path": 0, "whole": paths.whole(0), "mask": -1}
+
+    assert _cut(text, [mark(foreign)], 10) == (text, 10, 0)
+    assert _cut(text, [mark(own)], 10) == ("", 10, 10)

@@ -91,7 +91,11 @@ def secret_spans(text: str, min_cost: float) -> list[tuple[str, int, int]]:
     known = list(found)
     for m in _CONTEXT.finditer(text):
         start, end = m.span(1)
-        if all(end <= s or e <= start for _, s, e in known) and guess_cost(m[1]) >= min_cost:
+        if any(s <= start and end <= e for _, s, e in known):
+            continue
+        # A pattern may end at the first unusual sign; the value goes on.
+        begun = max((e for _, s, e in known if s <= start < e), default=end)
+        if any(map(str.isalnum, text[begun:end])) or guess_cost(m[1]) >= min_cost:
             found.append(("guess", start, end))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 

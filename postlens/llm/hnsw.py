@@ -153,9 +153,43 @@ class GraphIndex:
         return found
 
 
+class Copies:
+    """The distinct vectors of a shard and the ids that share each of them."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        vectors = np.ascontiguousarray(vectors + 0.0)  # no negative zeros
+        rows = vectors.view(np.dtype((np.void, vectors.itemsize * vectors.shape[1]))).ravel()
+        _, first, group = np.unique(rows, return_index=True, return_inverse=True)
+        self.vectors = vectors[first]
+        order = np.lexsort((ids, group))
+        ids, group = ids[order], group[order]
+        new = np.append(True, (ids[1:] != ids[:-1]) | (group[1:] != group[:-1]))
+        self.ids = ids[new]
+        self.sizes = np.bincount(group[new], minlength=len(first))
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def expand(self, found: np.ndarray, near: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query number, id and score of the ``count`` smallest ids of each
+        vector found, without vectors that nearer ones leave no place for."""
+        near = np.where(found >= 0, near, -np.inf)
+        order = np.argsort(-near, axis=1, kind="stable")
+        found, near = np.take_along_axis(found, order, 1), np.take_along_axis(near, order, 1)
+        sizes = np.where(found >= 0, np.minimum(self.sizes[found], count), 0)
+        last = np.minimum((np.cumsum(sizes, axis=1) < count).sum(1), found.shape[1] - 1)
+        query, place = np.nonzero((found >= 0) & (near >= near[np.arange(len(near)), last][:, None]))
+        times = sizes[query, place]
+        within = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        ids = self.ids[np.repeat(self.starts[found[query, place]], times) + within]
+        return np.repeat(query, times), ids, np.repeat(near[query, place], times)
+
+
 def _search_shards(count: int, effort: int):
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """A shard's vectors arrive first and are indexed; queries follow."""
+        """A shard's vectors arrive first and are indexed; queries follow.
+
+        Each distinct vector is indexed once, as copies would link only to
+        each other.
+        """
         ids, vectors, index = [], [], None
         for batch in batches:
             stored = batch[~batch["is_query"]]
@@ -164,18 +198,17 @@ def _search_shards(count: int, effort: int):
                 vectors.append(np.stack(stored["vector"].to_numpy()))
             queries = batch[batch["is_query"]]
             if len(queries) and ids and index is None:
-                all_ids, all_vectors = np.concatenate(ids), np.concatenate(vectors)
-                index = GraphIndex(all_vectors)
+                copies = Copies(np.concatenate(ids), np.concatenate(vectors))
+                index = GraphIndex(copies.vectors)
             for at in range(0, len(queries) if index else 0, _TOGETHER):
                 part = queries.iloc[at : at + _TOGETHER]
                 q = np.stack(part["vector"].to_numpy()).astype(np.float64)
                 own = part["id"].to_numpy()
                 found = index.search(q, count + 1, effort)
-                near = np.einsum("bd,bcd->bc", q, all_vectors[found].astype(np.float64))
-                query, place = np.nonzero((found >= 0) & (all_ids[found] != own[:, None]))
-                yield pd.DataFrame(
-                    {"query_id": own[query], "vec_id": all_ids[found[query, place]], "score": near[query, place]}
-                )
+                near = np.einsum("bd,bcd->bc", q, copies.vectors[found].astype(np.float64))
+                query, id_, score = copies.expand(found, near, count + 1)
+                other = id_ != own[query]
+                yield pd.DataFrame({"query_id": own[query[other]], "vec_id": id_[other], "score": score[other]})
 
     return search
 

@@ -37,3 +37,23 @@ def test_few_vectors(spark):
     got = [tuple(r) for r in nearest(frame, frame.where("vec_id = 0")).orderBy("rank").collect()]
     assert got == [(0, 1, 1, 4.0), (0, 2, 2, 4.0)]
     assert nearest(frame.limit(0), frame.limit(0)).collect() == []
+
+
+def test_large_group_of_copies(spark):
+    draw = np.random.default_rng(5)
+    x = draw.normal(size=(4000, 16))
+    x[::2] = x[0]
+    frame = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(x)], "vec_id long, embedding array<double>")
+    rows = nearest(frame, frame.where("vec_id in (0, 1000) or vec_id % 40 = 1"), count=20).collect()
+    found = {}
+    for r in sorted(rows, key=lambda r: r["rank"]):
+        found.setdefault(r["query_id"], []).append(r["vec_id"])
+    hits = 0
+    for query, ids in found.items():
+        scores = np.round(x @ x[query], 9)
+        scores[query] = -np.inf
+        best = np.lexsort((np.arange(len(x)), -scores))[:20].tolist()
+        if query % 2 == 0:
+            assert ids == best
+        hits += len(set(ids) & set(best))
+    assert len(found) == 102 and hits / (20 * len(found)) >= 0.9

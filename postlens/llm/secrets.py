@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable
+from collections.abc import Mapping
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -36,25 +36,40 @@ _CONTEXT = re.compile(
 )
 
 #: Frequent parts of passwords, most frequent first; the rank is the number of guesses.
+#: ``frequent_words`` adds the words of the texts themselves.
 COMMON_WORDS = (
     "password", "admin", "welcome", "letmein", "login", "master", "dragon", "monkey", "sunshine",
     "princess", "football", "baseball", "shadow", "secret", "superman", "batman", "trustno", "hello",
     "freedom", "whatever", "starwars", "changeme", "default", "guest", "test", "user", "root", "example",
     "summer", "winter", "spring", "autumn", "love", "money", "flower", "the", "and", "for", "with",
 )
+_RANKS = {w: n for n, w in enumerate(COMMON_WORDS, 1)}
+#: Most words that are counted as frequent, their letters at most, and the
+#: texts that each must occur in.  At most 5 MB reach every worker.
+WORDS, _LETTERS, _TEXTS = 50_000, 24, 10
 _WALKS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:0[1-9]|[12]\d|3[01]))?|\d{1,2}[-/.]\d{1,2}[-/.]\d{2,4}")
 _LEET = str.maketrans("@4310$57", "aaelosst")
+_JOINTS = frozenset("-/.,;:!?)")
 
 
-def guess_cost(value: str, words: Iterable[str] = COMMON_WORDS) -> float:
+def frequent_words(docs: DataFrame, text_col: str = "text") -> dict[str, int]:
+    """Ranks of the words that occur in most texts, and of ``COMMON_WORDS``."""
+    words = docs.select(F.explode(F.array_distinct(F.split(F.lower(text_col), r"[^\p{L}]+"))).alias("word"))
+    counts = words.where(F.length("word").between(3, _LETTERS)).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    most = counts.where(F.col("n") >= _TEXTS).orderBy(F.desc("n"), "word").limit(WORDS)
+    # Gathered in one row, the words are cut to the limit before they are sent.
+    ranked = most.agg(F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("n"), "word"))).alias("words")).first()
+    return {w["word"]: n for n, w in enumerate(ranked["words"], 1)} | _RANKS
+
+
+def guess_cost(value: str, ranks: Mapping[str, int] = _RANKS) -> float:
     """Decimal logarithm of the guesses that the cheapest segmentation needs.
 
     A brute-force character costs a factor of ten, and each further segment
-    another factor of two for the choice of where to cut.
+    another factor of two for the choice of where to cut.  A sign that joins
+    or ends words in prose costs only that factor after a word.
     """
-    ranks = {w: n for n, w in enumerate(words, 1)}
-    longest = max(map(len, ranks), default=0)
     plain = value.lower()
     unmasked = plain.translate(_LEET)
     cut = math.log10(2)
@@ -62,10 +77,13 @@ def guess_cost(value: str, words: Iterable[str] = COMMON_WORDS) -> float:
     for i in range(len(value)):
         here = best[i] + (cut if i else 0)
         best[i + 1] = min(best[i + 1], best[i] + 1)
-        for n in range(3, min(longest, len(value) - i) + 1):
+        for n in range(3, min(_LETTERS, len(value) - i) + 1):
             if rank := ranks.get(unmasked[i : i + n]):
                 changed = (value[i : i + n] != plain[i : i + n]) + (plain[i : i + n] != unmasked[i : i + n])
-                best[i + n] = min(best[i + n], here + math.log10(rank + 1) + changed)
+                price = here + math.log10(rank + 1) + changed
+                best[i + n] = min(best[i + n], price)
+                if value[i + n : i + n + 1] in _JOINTS:
+                    best[i + n + 1] = min(best[i + n + 1], price + cut)
         if date := _DATE.match(value, i):
             best[date.end()] = min(best[date.end()], here + math.log10(365 * 120))
         same = i + 1
@@ -83,7 +101,7 @@ def guess_cost(value: str, words: Iterable[str] = COMMON_WORDS) -> float:
     return best[-1]
 
 
-def secret_spans(text: str, min_cost: float) -> list[tuple[str, int, int]]:
+def secret_spans(text: str, min_cost: float, ranks: Mapping[str, int] = _RANKS) -> list[tuple[str, int, int]]:
     """All spans of one text as (kind, start, end), by start, then kind."""
     found = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in _ACCESS.finditer(text)]
@@ -95,23 +113,25 @@ def secret_spans(text: str, min_cost: float) -> list[tuple[str, int, int]]:
             continue
         # A pattern may end at the first unusual sign; the value goes on.
         begun = max((e for _, s, e in known if s <= start < e), default=end)
-        if any(map(str.isalnum, text[begun:end])) or guess_cost(m[1]) >= min_cost:
+        if any(map(str.isalnum, text[begun:end])) or guess_cost(m[1], ranks) >= min_cost:
             found.append(("guess", start, end))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
-def find_secrets(docs: DataFrame, text_col: str = "text", min_cost: float = 12.0) -> DataFrame:
+def find_secrets(docs: DataFrame, text_col: str = "text", min_cost: float = 8.0) -> DataFrame:
     """Add ``spans``: an array of (kind, start, end) for every row of ``docs``.
 
     Offsets count code points and the end is exclusive.  ``min_cost`` is the
     decimal logarithm of the guesses from which a value in a credential's
-    place counts as one.  Null and empty texts have no spans.
+    place counts as one.  Words are priced by how many texts they occur in.
+    Null and empty texts have no spans.
     """
+    ranks = frequent_words(docs, text_col)
 
     @F.pandas_udf("array<struct<kind:string,start:int,end:int>>")
     def spans(texts: pd.Series) -> pd.Series:
         return pd.Series(
-            [[{"kind": k, "start": s, "end": e} for k, s, e in secret_spans(t or "", min_cost)] for t in texts],
+            [[{"kind": k, "start": s, "end": e} for k, s, e in secret_spans(t or "", min_cost, ranks)] for t in texts],
             dtype=object,
         )
 
@@ -127,11 +147,12 @@ def listed(spans: Column) -> Column:
     )
 
 
-def mask_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[secret]", min_cost: float = 12.0) -> DataFrame:
+def mask_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[secret]", min_cost: float = 8.0) -> DataFrame:
     """``docs`` with every span found replaced by ``mask``; rows all stay.
 
     Overlapping spans are replaced as one.  Null texts stay null.
     """
+    ranks = frequent_words(docs, text_col)
 
     @F.pandas_udf("string")
     def masked(texts: pd.Series) -> pd.Series:
@@ -139,7 +160,7 @@ def mask_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[secret]"
             if not text:
                 return text
             parts, at = [], 0
-            for _, start, end in secret_spans(text, min_cost):
+            for _, start, end in secret_spans(text, min_cost, ranks):
                 if start >= at:
                     parts += [text[at:start], mask]
                 at = max(at, end)

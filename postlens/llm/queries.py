@@ -12,15 +12,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm.bpe import decode_ids, encode_texts
+from postlens.llm.centroids import assign_clusters, fit_clusters
 from postlens.llm.exact_dedup import mark_exact_copies
 from postlens.llm.hnsw import nearest
 from postlens.llm.language import fit_languages, identify_language
 from postlens.llm.packing import pack_pieces, token_pieces
 from postlens.llm.quality import fit_quality, score_quality
+from postlens.llm.runs import collapse_runs
 from postlens.llm.samples import held_out
 from postlens.llm.secrets import find_secrets, listed
 from postlens.llm.simhash import mark_near_copies
 from postlens.llm.substrings import remove_repeats
+from postlens.llm.suffixes import remove_repeated_bytes
 from postlens.llm.warc_zip import archive_pages
 
 #: Score from which a text counts as good.
@@ -127,3 +130,57 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth embedding."""
     vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
     return nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of eight k-means centroids for every embedding."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    start = F.concat(F.lit("3:"), F.col("vec_id").cast("string"))
+    clusters = fit_clusters(vectors, "embedding", _digest(start))
+    components = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return assign_clusters(vectors, "embedding", clusters).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", _digest(components).alias("centroid_sha256")
+    )
+
+
+def collapsed_runs(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document of a table, and its longest one."""
+    runs = F.col("runs")
+    # The greatest of these is the longest run; ties go to the smallest start.
+    longest = F.array_max(
+        F.transform(
+            runs, lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))
+        )
+    )
+    lines = F.transform(runs, lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = collapse_runs(docs.select("doc_id", "text")).select(
+        "doc_id",
+        F.size(runs).cast("long").alias("n_runs"),
+        longest.alias("longest"),
+        _digest(F.array_join(lines, "")).alias("runs_sha256"),
+        _digest(F.col("collapsed")).alias("collapsed_sha256"),
+    )
+    length, period = F.col("longest.length"), -F.col("longest.period")
+    return found.select(
+        "doc_id",
+        "n_runs",
+        (-F.col("longest.start")).alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        "runs_sha256",
+        "collapsed_sha256",
+    )
+
+
+def without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is left without its repeated byte strings."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return remove_repeated_bytes(docs).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        _digest(F.col("kept")).alias("kept_sha256"),
+    )

@@ -145,27 +145,31 @@ def _join_counted(rows: DataFrame, counted: DataFrame, key: list[str], limit: in
 
 
 def _repeated_places(blocks: DataFrame, width: int, limit: int) -> DataFrame:
-    """(gram, whole, place) of repeated places, counted from a path's start."""
+    """(gram, whole, only): repeated places of paths, counted from their start."""
     core = ["gram", "block", "core"]
-    shared = blocks.groupBy(*core).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    blocks = _join_counted(blocks, shared, core, limit).drop("n")
+    ends = F.struct("before", "after")
+    shared = blocks.groupBy(*core).agg(F.count(F.lit(1)).alias("n"), (F.min(ends) == F.max(ends)).alias("alike"))
+    blocks = _join_counted(blocks, shared.where("n > 1"), core, limit).drop("n")
     # A place that lies ``back`` bytes before the block's nearest one has as
     # many bytes before the shared ones, and the rest of the width after them.
     back = F.sequence(F.lit(width - 1) - F.length("after"), F.length("before"))
-    places = blocks.withColumn("back", F.explode(back)).select(
-        *core,
-        "back",
+    whole_blocks = blocks.where("alike").select("gram", "whole", F.transform(back, lambda b: F.col("first") - b).alias("only"))
+    places = blocks.where("not alike").withColumn("back", F.explode(back)).select(
+        "gram",
         F.xxhash64(
+            "block",
+            "core",
+            "back",
             F.expr("substring(before, length(before) - back + 1, back)"),
             F.expr(f"substring(after, 1, {width - 1} - back)"),
-        ).alias("ends"),
+        ).alias("bytes"),
         "whole",
         (F.col("first") - F.col("back")).alias("place"),
     )
-    same = [*core, "back", "ends"]
     # Each kind of path is here once, so two rows are places in two texts.
-    again = places.groupBy(*same).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    return _join_counted(places, again, same, limit).select("gram", "whole", "place")
+    again = places.groupBy("gram", "bytes").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    single = _join_counted(places, again, ["gram", "bytes"], limit).select("gram", "whole", F.array("place").alias("only"))
+    return whole_blocks.unionByName(single).groupBy("gram", "whole").agg(F.flatten(F.collect_list("only")).alias("only"))
 
 
 def _cut(text: bytes, marks: list | None, size: int) -> tuple[bytes, list[int], list[int]]:
@@ -182,9 +186,9 @@ def _cut(text: bytes, marks: list | None, size: int) -> tuple[bytes, list[int],
             steps[start] += 1
             steps[end] -= 1
         else:
-            places = start + np.array(mark["only"])
+            places = start + np.unique(mark["only"])
             steps[places] += 1
-            np.subtract.at(steps, places + size, 1)
+            steps[places + size] -= 1
     gone = np.cumsum(steps) > 0
     edges = np.flatnonzero(np.diff(gone, prepend=False))
     return np.frombuffer(text, np.uint8)[~gone[:-1]].tobytes(), edges[::2].tolist(), edges[1::2].tolist()
@@ -202,31 +206,34 @@ def remove_repeated_bytes(docs: DataFrame, text_col: str = "text", size: int = 4
     """
     spark = docs.sparkSession
     width = max(1, size // 12)
-    texts = docs.select(
-        F.struct("*").alias("row"), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text")
-    ).withColumn("key", F.xxhash64("row"))
-
-    # Steps that run Python and are read more than once are stored.
-    stored = scratch_path(spark, "paths")
-    texts.select("key", "text").mapInArrow(_find_paths(size), _PATH_COLUMNS).write.parquet(stored)
-    paths = spark.read.parquet(stored)
+    rows = docs.select(F.struct("*").alias("row")).withColumn("key", F.xxhash64("row"))
+    text = F.coalesce(F.col("row")[text_col].cast("binary"), F.lit(b"")).alias("text")
+    texts = rows.select("key", text)
+
+    # Steps that run Python, or that several others read, are stored.
+    def store(found: DataFrame, name: str) -> DataFrame:
+        path = scratch_path(spark, name)
+        found.write.parquet(path)
+        return spark.read.parquet(path)
+
+    paths = store(texts.mapInArrow(_find_paths(size), _PATH_COLUMNS), "paths")
     limit = max(10_000, paths.count() // (2 * default_parallelism(spark)))
+    shared = paths.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    paths = store(_join_counted(paths, shared, ["gram"], limit).drop("n"), "shared-paths")
 
     place = F.struct("start", "places", "anchor", "gram", "whole").alias("path")
     kinds = paths.groupBy("gram", "whole").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", place)).alias("one"))
     mixed = kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     chosen = _join_counted(kinds.select("gram", "one"), mixed, ["gram"], limit)
     chosen = chosen.groupBy("one.key").agg(F.collect_list("one.path").alias("paths"))
-    stored = scratch_path(spark, "blocks")
-    texts.select("key", "text").join(chosen, "key").mapInArrow(_open_paths(size, width), _BLOCK_COLUMNS).write.parquet(stored)
     # Rows that repeat as a whole share a key and open the same paths.
-    blocks = spark.read.parquet(stored).distinct()
+    blocks = texts.join(chosen, "key").mapInArrow(_open_paths(size, width), _BLOCK_COLUMNS)
+    blocks = store(blocks, "blocks").distinct()
 
-    whole = kinds.where("copies > 1").select("gram", "whole", F.col("copies").alias("n"), F.lit(None).cast("array<int>").alias("only"))
-    partly = _repeated_places(blocks, width, limit).groupBy("gram", "whole").agg(F.collect_set("place").alias("only"))
-    repeated = whole.unionByName(partly.select("gram", "whole", F.lit(1).cast("long").alias("n"), "only"))
+    repeated = kinds.where("copies > 1").select("gram", "whole", F.col("copies").alias("n"), F.lit(None).cast("array<int>").alias("only"))
+    partly = _repeated_places(blocks, width, limit).select("gram", "whole", F.lit(1).cast("long").alias("n"), "only")
     marks = (
-        _join_counted(paths, repeated, ["gram", "whole"], limit)
+        _join_counted(paths, repeated.unionByName(partly), ["gram", "whole"], limit)
         .groupBy("key")
         .agg(F.collect_set(F.struct("start", "places", "whole", "only")).alias("marks"))
     )
@@ -240,6 +247,6 @@ def remove_repeated_bytes(docs: DataFrame, text_col: str = "text", size: int = 4
             [pa.array(kept, pa.binary()), pa.array(starts, spans), pa.array(ends, spans)], ["kept", "starts", "ends"]
         )
 
-    done = texts.join(marks, "key", "left").select("row", cut("text", "marks").alias("cut"))
+    done = rows.join(marks, "key", "left").select("row", cut(text, "marks").alias("cut"))
     spans = F.zip_with("cut.starts", "cut.ends", lambda a, b: F.struct(a.alias("start"), b.alias("end")))
     return done.select(*with_results("row", docs, {"kept": F.col("cut.kept"), "spans": spans}))

@@ -49,7 +49,21 @@ def workspace_dir(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path below the work folder for one run of one step."""
-    return f"{workspace_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{workspace_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    _SCRATCH.add(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete what a step wrote to its scratch path, once nothing reads it.
+
+    Only paths that :func:`scratch_path` named in this process are accepted.
+    """
+    if path not in _SCRATCH:
+        raise ValueError(f"not a scratch path of this process: {path}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    _SCRATCH.remove(path)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -95,5 +109,7 @@ def arrow_transfers(spark: SparkSession):
                 spark.conf.set(key, before)
 
 
+# Scratch paths named in this process and not removed yet.
+_SCRATCH: set[str] = set()
 # Serialises the setting's toggle when several threads submit jobs.
 _ARROW_LOCK = threading.Lock()

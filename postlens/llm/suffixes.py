@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from postlens.llm.columns import with_results
 from postlens.llm.windows import rolling, sliding_min
-from postlens.session import default_parallelism, scratch_path
+from postlens.session import default_parallelism, remove_scratch, scratch_path
 
 #: Long texts are searched in parts of so many places.
 _PART = 1 << 17
@@ -93,6 +93,8 @@ def _path_rows(rows: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
         )
 
 
+#: A path has fewer places than a string has bytes.
+_PLACES = "array<smallint>"
 _PATH_COLUMNS = "key long, start long, places int, anchor int, gram long, whole long"
 _BLOCK_COLUMNS = "gram long, whole long, first int, block int, core long, before binary, after binary"
 
@@ -166,10 +168,12 @@ def _repeated_places(blocks: DataFrame, width: int, limit: int) -> DataFrame:
         "whole",
         (F.col("first") - F.col("back")).alias("place"),
     )
-    # Each kind of path is here once, so two rows are places in two texts.
+    # Each kind of path is opened once, so two rows are places in two texts.
     again = places.groupBy("gram", "bytes").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     single = _join_counted(places, again, ["gram", "bytes"], limit).select("gram", "whole", F.array("place").alias("only"))
-    return whole_blocks.unionByName(single).groupBy("gram", "whole").agg(F.flatten(F.collect_list("only")).alias("only"))
+    return whole_blocks.unionByName(single).groupBy("gram", "whole").agg(
+        F.flatten(F.collect_list(F.col("only").cast(_PLACES))).alias("only")
+    )
 
 
 def _cut(text: bytes, marks: list | None, size: int) -> tuple[bytes, list[int], list[int]]:
@@ -186,7 +190,7 @@ def _cut(text: bytes, marks: list | None, size: int) -> tuple[bytes, list[int],
             steps[start] += 1
             steps[end] -= 1
         else:
-            places = start + np.unique(mark["only"])
+            places = start + np.unique(mark["only"]).astype(np.int64)
             steps[places] += 1
             steps[places + size] -= 1
     gone = np.cumsum(steps) > 0
@@ -203,6 +207,8 @@ def remove_repeated_bytes(docs: DataFrame, text_col: str = "text", size: int = 4
 
     * ``kept``: the remaining bytes.  A cut may fall inside a character.
     * ``spans``: ``start`` and ``end`` of every removed stretch, in bytes.
+
+    ``size`` may be up to 32,767.
     """
     spark = docs.sparkSession
     width = max(1, size // 12)
@@ -211,26 +217,29 @@ def remove_repeated_bytes(docs: DataFrame, text_col: str = "text", size: int = 4
     texts = rows.select("key", text)
 
     # Steps that run Python, or that several others read, are stored.
-    def store(found: DataFrame, name: str) -> DataFrame:
-        path = scratch_path(spark, name)
+    def store(found: DataFrame, path: str) -> DataFrame:
         found.write.parquet(path)
         return spark.read.parquet(path)
 
-    paths = store(texts.mapInArrow(_find_paths(size), _PATH_COLUMNS), "paths")
+    all_paths = scratch_path(spark, "paths")
+    paths = store(texts.mapInArrow(_find_paths(size), _PATH_COLUMNS), all_paths)
     limit = max(10_000, paths.count() // (2 * default_parallelism(spark)))
     shared = paths.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    paths = store(_join_counted(paths, shared, ["gram"], limit).drop("n"), "shared-paths")
+    paths = store(_join_counted(paths, shared, ["gram"], limit).drop("n"), scratch_path(spark, "shared-paths"))
+    remove_scratch(spark, all_paths)
 
     place = F.struct("start", "places", "anchor", "gram", "whole").alias("path")
     kinds = paths.groupBy("gram", "whole").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", place)).alias("one"))
     mixed = kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     chosen = _join_counted(kinds.select("gram", "one"), mixed, ["gram"], limit)
     chosen = chosen.groupBy("one.key").agg(F.collect_list("one.path").alias("paths"))
-    # Rows that repeat as a whole share a key and open the same paths.
+    # Rows that repeat as a whole share a key and open the same paths.  These
+    # count twice below, rightly so: all strings of such rows are repeated.
     blocks = texts.join(chosen, "key").mapInArrow(_open_paths(size, width), _BLOCK_COLUMNS)
-    blocks = store(blocks, "blocks").distinct()
+    blocks = store(blocks, scratch_path(spark, "blocks"))
 
-    repeated = kinds.where("copies > 1").select("gram", "whole", F.col("copies").alias("n"), F.lit(None).cast("array<int>").alias("only"))
+    repeated = kinds.where("copies > 1")
+    repeated = repeated.select("gram", "whole", F.col("copies").alias("n"), F.lit(None).cast(_PLACES).alias("only"))
     partly = _repeated_places(blocks, width, limit).select("gram", "whole", F.lit(1).cast("long").alias("n"), "only")
     marks = (
         _join_counted(paths, repeated.unionByName(partly), ["gram", "whole"], limit)

@@ -183,14 +183,13 @@ def score_centres(
     fitted: FittedCentres,
     k: int,
     fit_input: DataFrame | None = None,
-    norms: DataFrame | None = None,
 ) -> DataFrame:
     """``(k, clusters, wssse, silhouette)`` of fitted centres, each row
     labelled by its nearest centre.  With ``fit_input`` (the documents'
     vector column) the silhouette uses MLlib's evaluator; otherwise the
     long-form computation."""
     labelled = vectors.nearest_centres(
-        docs, doc_terms, fitted.table, norms=norms, labels=fitted.labels
+        docs, doc_terms, fitted.table, labels=fitted.labels
     ).persist()
     try:
         totals = labelled.agg(
@@ -240,33 +239,27 @@ def lloyd_from_centres(
     with arrow_transfers(spark):
         current = centres.select(*cols).toPandas()
     labels = sorted(int(c) for c in current["cluster"].unique())
-    norms = vectors.doc_norms(docs, doc_terms).persist()
-    try:
-        for _ in range(max_steps):
-            sq = (current["weight"] ** 2).groupby(current["cluster"]).sum()
-            with arrow_transfers(spark):
-                table = spark.createDataFrame(current[cols], "cluster int, term string, weight double")
-            labelled = vectors.nearest_centres(
-                docs,
-                doc_terms,
-                table,
-                norms=norms,
-                labels=labels,
-                centre_sq={int(c): float(v) for c, v in sq.items()},
-                centre_rows=len(current),
-            ).persist()
-            populated = {int(r["cluster"]) for r in vectors.cluster_counts(labelled).collect()}
-            with arrow_transfers(spark):
-                means = vectors.cluster_means(labelled, docs, doc_terms).toPandas()
-            labelled.unpersist()
-            kept = current[~current["cluster"].isin(populated)]
-            moved = pd.concat([means[cols], kept[cols]], ignore_index=True)
-            shift = _largest_shift(current, moved)
-            current = moved
-            if shift <= tolerance:
-                break
-    finally:
-        norms.unpersist()
+    for _ in range(max_steps):
+        sq = (current["weight"] ** 2).groupby(current["cluster"]).sum()
+        with arrow_transfers(spark):
+            table = spark.createDataFrame(current[cols], "cluster int, term string, weight double")
+        labelled = vectors.nearest_centres(
+            docs,
+            doc_terms,
+            table,
+            labels=labels,
+            centre_sq={int(c): float(v) for c, v in sq.items()},
+        ).persist()
+        populated = {int(r["cluster"]) for r in vectors.cluster_counts(labelled).collect()}
+        with arrow_transfers(spark):
+            means = vectors.cluster_means(labelled, docs, doc_terms).toPandas()
+        labelled.unpersist()
+        kept = current[~current["cluster"].isin(populated)]
+        moved = pd.concat([means[cols], kept[cols]], ignore_index=True)
+        shift = _largest_shift(current, moved)
+        current = moved
+        if shift <= tolerance:
+            break
     with arrow_transfers(spark):
         return spark.createDataFrame(current[cols], "cluster int, term string, weight double")
 

@@ -3,12 +3,12 @@
 Vectors are rows ``(id, text_key, copies, term, n)`` (see
 :mod:`postlens.operators.features`); centres are rows ``(cluster, term,
 weight)`` where a missing term has weight 0.  Squared Euclidean distances
-use ``|x - c|^2 = |x|^2 + |c|^2 - 2 x.c``: the dot products come from one
-join of the vectors with the centre table on ``term``.  The centre table
-holds at most k times the vocabulary cap rows, so it is broadcast with a
-proven bound and a frequent term never lands in a single task.  Per-cluster
-constants (|c|^2, sizes, sums) have one row per cluster and are passed to
-the executors as literals.
+use ``|x - c|^2 = |x|^2 + |c|^2 - 2 x.c``.  For the dot products, the centres
+become one row per term with the weights of all clusters.  These rows, at most
+the vocabulary cap, are broadcast after a check of their number, so each token
+count is joined once, whatever the number of clusters, and a frequent term
+never lands in a single task.  Per-cluster constants (|c|^2, sizes, sums) have
+one row per cluster and are passed to the executors as literals.
 
 Every document stands for ``copies`` identical sample rows, which count as
 separate points everywhere (cluster sizes, means, silhouettes).
@@ -20,21 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.operators.features import DOC_KEY
-from postlens.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from postlens.operators.joins import bounded_broadcast
 
 # Distances within this relative difference count as equal; ties go to the
 # lowest label.
 TIE_TOLERANCE = 1e-9
-# Largest number of clusters whose constants are shipped as literals.
-MAX_CLUSTERS = 10_000
 
 
 def doc_norms(docs: DataFrame, doc_terms: DataFrame) -> DataFrame:
-    """``(id, text_key, copies, xx)`` for every document, zero rows included.
-
-    Steps that run repeatedly (Lloyd iterations, sweeps) compute this once,
-    persist it and pass it in as ``norms``.
-    """
+    """``(id, text_key, copies, xx)`` for every document, zero rows included."""
     sq = doc_terms.groupBy(*DOC_KEY).agg(F.sum(F.col("n") * F.col("n")).alias("xx"))
     return (
         docs.select(*DOC_KEY, "copies")
@@ -44,41 +38,29 @@ def doc_norms(docs: DataFrame, doc_terms: DataFrame) -> DataFrame:
     )
 
 
-def _cluster_literal(rows: list, fields: list[str]) -> Column:
-    """An array<struct> literal with one entry per cluster."""
-    if len(rows) > MAX_CLUSTERS:
-        raise ValueError(f"too many clusters ({len(rows)} > {MAX_CLUSTERS})")
-    return F.array(
-        *[
-            F.struct(*[F.lit(r[f]).alias(f) for f in fields])
-            for r in rows
-        ]
-    )
+def _numbers(values: list[float]) -> Column:
+    return F.array(*[F.lit(float(v)) for v in values])
 
 
-def _dot_maps(
-    doc_terms: DataFrame,
-    cluster_terms: DataFrame,
-    value_col: str,
-    known_rows: int | None = None,
+def _with_dots(
+    docs: DataFrame, doc_terms: DataFrame, cluster_terms: DataFrame, value_col: str, labels: list[int]
 ) -> DataFrame:
-    """``(id, text_key, dots)``: map cluster -> sum over terms of n * value.
-
-    ``known_rows`` is the row count of ``cluster_terms`` when the caller
-    already knows it, which saves counting before the broadcast."""
-    side = cluster_terms.select("cluster", "term", value_col)
-    if known_rows is not None and known_rows <= DEFAULT_BROADCAST_ROWS:
-        side = F.broadcast(side)
-    else:
-        side = bounded_broadcast(side)
-    dots = (
+    """``(id, text_key, copies, xx, dots)`` for every document: its squared
+    norm, and the sum over its terms of n * value for each of ``labels``."""
+    values = [F.sum(F.when(F.col("cluster") == lab, F.col(value_col))) for lab in labels]
+    by_term = cluster_terms.groupBy("term").agg(F.array(*values).alias("values"))
+    dots = [F.coalesce(F.sum(F.col("n") * F.col("values")[i]), F.lit(0.0)) for i in range(len(labels))]
+    scored = (
         doc_terms.select(*DOC_KEY, "term", "n")
-        .join(side, "term")
-        .groupBy(*DOC_KEY, "cluster")
-        .agg(F.sum(F.col("n") * F.col(value_col)).alias("dot"))
+        .join(bounded_broadcast(by_term), "term", "left")
+        .groupBy(*DOC_KEY)
+        .agg(F.sum(F.col("n") * F.col("n")).cast("double").alias("xx"), F.array(*dots).alias("dots"))
     )
-    return dots.groupBy(*DOC_KEY).agg(
-        F.map_from_entries(F.collect_list(F.struct("cluster", "dot"))).alias("dots")
+    return docs.select(*DOC_KEY, "copies").join(scored, DOC_KEY, "left").select(
+        *DOC_KEY,
+        "copies",
+        F.coalesce("xx", F.lit(0.0)).alias("xx"),
+        F.coalesce("dots", _numbers([0.0] * len(labels))).alias("dots"),
     )
 
 
@@ -97,43 +79,33 @@ def nearest_centres(
     docs: DataFrame,
     doc_terms: DataFrame,
     centres: DataFrame,
-    norms: DataFrame | None = None,
     labels: list[int] | None = None,
     centre_sq: dict[int, float] | None = None,
-    centre_rows: int | None = None,
 ) -> DataFrame:
     """``(id, text_key, copies, cluster, distance)`` for every document:
     the nearest centre by squared Euclidean distance over the union of
-    terms, ties to the lowest label.  ``norms`` is :func:`doc_norms` of
-    the documents, when already computed.
+    terms, ties to the lowest label.
 
     ``labels`` lists every centre label.  The long form has no rows for an
     all-zero centre (a cluster of empty posts, say), so such centres exist
     only through ``labels``; without it, the labels present in ``centres``
-    are used.  ``centre_sq`` (label -> squared norm) and ``centre_rows``
-    (rows of ``centres``) may be passed when already known."""
+    are used.  ``centre_sq`` (label -> squared norm) may be passed when
+    already known."""
     if centre_sq is None:
         centre_norms = centres.groupBy("cluster").agg(F.sum(F.col("weight") ** 2).alias("cc"))
-        known = {int(r["cluster"]): float(r["cc"]) for r in centre_norms.collect()}
-    else:
-        known = dict(centre_sq)
-    all_labels = sorted(set(known) | set(labels or []))
+        centre_sq = {int(r["cluster"]): float(r["cc"]) for r in centre_norms.collect()}
+    all_labels = sorted(set(centre_sq) | set(labels or []))
     if not all_labels:
         raise ValueError("no centres given")
-    crow = [{"cluster": lab, "cc": known.get(lab, 0.0)} for lab in all_labels]
-    lit = _cluster_literal(crow, ["cluster", "cc"])
-    norms = norms if norms is not None else doc_norms(docs, doc_terms)
-    base = norms.join(_dot_maps(doc_terms, centres, "weight", centre_rows), DOC_KEY, "left")
-    dist = F.transform(
-        lit,
-        lambda c: F.greatest(
-            F.lit(0.0),
-            F.col("xx") + c["cc"] - 2 * F.coalesce(F.col("dots")[c["cluster"]], F.lit(0.0)),
-        ),
+    squares = _numbers([centre_sq.get(lab, 0.0) for lab in all_labels])
+    distances = F.zip_with(
+        "dots", squares, lambda dot, cc: F.greatest(F.lit(0.0), F.col("xx") + cc - 2 * dot)
+    )
+    away = _with_dots(docs, doc_terms, centres, "weight", all_labels).select(
+        *DOC_KEY, "copies", distances.alias("distances")
     )
-    labels = F.transform(lit, lambda c: c["cluster"])
-    label, value = _first_min(dist, labels)
-    return base.select(*DOC_KEY, "copies", label.alias("cluster"), value.alias("distance"))
+    label, value = _first_min(F.col("distances"), F.array(*[F.lit(lab) for lab in all_labels]))
+    return away.select(*DOC_KEY, "copies", label.alias("cluster"), value.alias("distance"))
 
 
 def cluster_sums(labelled_docs: DataFrame, doc_terms: DataFrame) -> DataFrame:
@@ -210,39 +182,31 @@ def point_silhouettes(labelled_docs: DataFrame, docs: DataFrame, doc_terms: Data
     clusters are populated.
     """
     stats = cluster_sizes(labelled_docs, docs, doc_terms).orderBy("cluster").collect()
-    norms = doc_norms(docs, doc_terms).drop("copies")
-    base = labelled_docs.select(*DOC_KEY, "copies", "cluster").join(norms, DOC_KEY)
+    rows = labelled_docs.select(*DOC_KEY, "copies", "cluster")
     if len(stats) < 2:
-        return base.select(
-            *DOC_KEY, "copies", "cluster", F.lit(None).cast("double").alias("silhouette")
-        )
-    lit = _cluster_literal(
-        [{"cluster": r["cluster"], "size": float(r["size"]), "sq": float(r["sq"])} for r in stats],
-        ["cluster", "size", "sq"],
-    )
-    base = base.join(_dot_maps(doc_terms, cluster_sums(labelled_docs, doc_terms), "y"), DOC_KEY, "left")
-    mean_d = F.transform(
-        lit,
-        lambda c: F.struct(
-            c["cluster"].alias("cluster"),
-            c["size"].alias("size"),
-            (
-                F.col("xx")
-                + c["sq"] / c["size"]
-                - 2 * F.coalesce(F.col("dots")[c["cluster"]], F.lit(0.0)) / c["size"]
-            ).alias("d"),
-        ),
-    )
-    own = F.filter(mean_d, lambda e: e["cluster"] == F.col("cluster"))[0]
-    others = F.filter(mean_d, lambda e: e["cluster"] != F.col("cluster"))
-    a = F.greatest(F.lit(0.0), own["d"]) * own["size"] / (own["size"] - 1)
-    b = F.greatest(F.lit(0.0), F.array_min(F.transform(others, lambda e: e["d"])))
-    s = (
-        F.when(own["size"] <= 1, F.lit(0.0))
-        .when(a == b, F.lit(0.0))
-        .otherwise((b - a) / F.greatest(a, b))
-    )
-    return base.select(*DOC_KEY, "copies", "cluster", s.alias("silhouette"))
+        return rows.withColumn("silhouette", F.lit(None).cast("double"))
+    labels = [r["cluster"] for r in stats]
+    scored = _with_dots(docs, doc_terms, cluster_sums(labelled_docs, doc_terms), "y", labels)
+    sizes = _numbers([r["size"] for r in stats])
+    squares = _numbers([r["sq"] / r["size"] for r in stats])
+    # Mean distance to the rows of each cluster, in the order of the labels.
+    means = F.zip_with(
+        F.zip_with("dots", sizes, lambda dot, size: F.col("xx") - 2 * dot / size),
+        squares,
+        lambda part, square: F.greatest(F.lit(0.0), part + square),
+    )
+    placed = rows.join(scored.drop("copies"), DOC_KEY).select(
+        *DOC_KEY,
+        "copies",
+        "cluster",
+        means.alias("means"),
+        F.array_position(F.array(*[F.lit(lab) for lab in labels]), F.col("cluster")).cast("int").alias("own"),
+    )
+    size = F.element_at(sizes, F.col("own"))
+    a = F.element_at("means", F.col("own")) * size / F.nullif(size - 1, F.lit(0.0))
+    b = F.array_min(F.filter("means", lambda _, i: i != F.col("own") - 1))
+    s = F.when((size <= 1) | (a == b), F.lit(0.0)).otherwise((b - a) / F.greatest(a, b))
+    return placed.select(*DOC_KEY, "copies", "cluster", s.alias("silhouette"))
 
 
 def mean_silhouette(point_scores: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ The sample ("cohort") is the set of non-blank posts of users with at least
 
 Counting is a partial (map-side combined) aggregation, so an account that
 holds a large share of all rows does not overload one task.  Joining the
-qualified users back to their posts splits hot accounts off into a
-broadcast join (see :mod:`postlens.operators.joins`).
+qualified users back to their posts spreads hot accounts over several
+partitions (see :mod:`postlens.operators.joins`).
 """
 
 from __future__ import annotations
@@ -51,7 +51,7 @@ def active_user_posts(posts: DataFrame, min_posts: int = DEFAULT_MIN_POSTS) -> D
     """The sample: ``image_count`` followed by every posts column, one row per
     qualifying posts row (repeats stay)."""
     require_columns(posts, REQUIRED_POST_COLUMNS)
-    # One row per user, read three times below (total, hot and cold keys):
+    # One row per user, read three times below (total, split and all keys):
     # materialised once so the caption column is scanned once for counting.
     active = materialize(
         active_users(posts, min_posts).filter(F.col("username").isNotNull())
@@ -63,6 +63,7 @@ def active_user_posts(posts: DataFrame, min_posts: int = DEFAULT_MIN_POSTS) -> D
         key="username",
         weight_col="image_count",
         partitions=default_parallelism(posts.sparkSession),
+        spread_by=["id"],
     )
     return joined.select("image_count", *posts.columns)
 
@@ -101,3 +102,19 @@ def user_cluster_mix(sample: DataFrame, labels: DataFrame) -> DataFrame:
         .groupBy("username", "cluster")
         .agg(F.count(F.lit(1)).alias("posts"))
     )
+
+
+def with_sample_flag(posts: DataFrame, min_posts: int = DEFAULT_MIN_POSTS) -> DataFrame:
+    """Every non-blank posts row, whoever wrote it, with ``in_sample``: whether
+    :func:`active_user_posts` has it."""
+    active = materialize(active_users(posts, min_posts).filter(F.col("username").isNotNull()))
+    joined = join_split_hot_keys(
+        nonblank_posts(posts),
+        active,
+        key="username",
+        weight_col="image_count",
+        partitions=default_parallelism(posts.sparkSession),
+        how="left",
+        spread_by=["id"],
+    )
+    return joined.select(*posts.columns, F.col("image_count").isNotNull().alias("in_sample"))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlens.session import materialize
+
 # '#' and the letters, digits, marks and underscores after it.
 HASHTAG = r"#([\p{L}\p{Nd}_][\p{L}\p{M}\p{Nd}_]*)"
 
@@ -85,3 +87,29 @@ def hashtag_clusters(posts: DataFrame, labels: DataFrame) -> DataFrame:
         (-F.col("most.minus")).alias("cluster"),
         F.coalesce("most.n", F.lit(0)).cast("long").alias("in_cluster"),
     )
+
+
+def cluster_trends(labelled: DataFrame) -> DataFrame:
+    """``(month, cluster, posts, users, share)``: each cluster's posts and users
+    by calendar month, and its share of the month's posts.
+
+    ``labelled`` has ``cluster``, ``created_at`` and ``username``.  Months are
+    those of UTC in every session.  Each month has a row for every cluster,
+    with zeros where it has no posts."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros("created_at") / 86_400_000_000).cast("int"))
+    counts = materialize(
+        labelled.groupBy(F.trunc(day, "month").alias("month"), "cluster").agg(
+            F.count(F.lit(1)).alias("posts"), F.countDistinct("username").alias("users")
+        )
+    )
+    # One row per cluster comes to the driver.
+    labels = sorted(r["cluster"] for r in counts.select("cluster").distinct().collect())
+    sizes = counts.groupBy("month").agg(F.sum("posts").alias("size"))
+    grid = sizes.withColumn("cluster", F.explode(F.array(*[F.lit(lab) for lab in labels]).cast("array<int>")))
+    return grid.join(counts, ["month", "cluster"], "left").select(
+        "month",
+        "cluster",
+        F.coalesce("posts", F.lit(0)).cast("long").alias("posts"),
+        F.coalesce("users", F.lit(0)).cast("long").alias("users"),
+        (F.coalesce("posts", F.lit(0)) / F.col("size")).alias("share"),
+    )

@@ -33,7 +33,7 @@ from postlens.operators import (
     vectors,
     words,
 )
-from postlens.plans import topics
+from postlens.plans import models, topics
 from postlens.session import scratch_path, workspace_dir
 from postlens.sources.jdbc import jdbc_roundtrip as _jdbc_roundtrip
 from postlens.sources.posts import read_posts
@@ -324,6 +324,11 @@ def hashtag_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.hashtag_clusters(_posts(spark, tables_dir), _table(spark, tables_dir, "post_clusters"))
 
 
+def cluster_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month and given label: posts, users and share of the month."""
+    return reports.cluster_trends(_labelled_rows(spark, tables_dir))
+
+
 # --- clustering -------------------------------------------------------------
 
 
@@ -365,6 +370,26 @@ def cluster_posts_with_tokens(spark: SparkSession, tables_dir: str) -> DataFrame
     return rows
 
 
+def label_all_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and save topics, then label every non-blank post from the saved
+    model, whether or not its user is in the sample."""
+    posts = _posts(spark, tables_dir)
+    store = _tables(spark, tables_dir, "topic_model")
+    model = models.load_model(store, models.fit_model(posts, store, k=8))
+    return models.label_posts(cohort.with_sample_flag(posts), model).select("id", "in_sample", "cluster")
+
+
+def recluster_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A new clustering (k=8) that keeps the numbers of the given labels."""
+    clustered = topics.cluster_posts(_posts(spark, tables_dir), k=8)
+    return models.recluster_posts(clustered, _table(spark, tables_dir, "post_clusters"))
+
+
+def cluster_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active users in eight clusters by the words they write."""
+    return models.cluster_users(_posts(spark, tables_dir), k=8)
+
+
 def k_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """WSSSE and silhouette of k-means for k = 2..20; restartable."""
     base = workspace_dir(spark)

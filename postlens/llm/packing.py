@@ -34,8 +34,9 @@ from tokenizers import Tokenizer
 from postlens.llm.bpe import byte_letters
 from postlens.session import arrow_transfers, default_parallelism, materialize
 
-#: Words whose ids a worker remembers; beyond it, it starts anew.
-_REMEMBERED = 300_000
+#: Words whose ids a worker remembers in each of two lots; when one is full, the
+#: other is forgotten but for the words met since.
+_REMEMBERED = 150_000
 
 #: A kind of sequence: how many there are, and their lengths with counts.
 Kind = tuple[int, dict[int, int]]
@@ -207,8 +208,8 @@ class WordTokenizer:
     """A ``tokenizers`` file whose words are encoded one by one.
 
     The ids of a word don't depend on its neighbours, so they are remembered.
-    Texts with characters outside the Latin blocks, whose normal form may
-    differ, and texts with special tokens go through the library whole.
+    Texts with characters outside the Latin blocks, before or after they are
+    lower-cased, and texts with special tokens go through the library whole.
     """
 
     def __init__(self, path: str) -> None:
@@ -221,14 +222,16 @@ class WordTokenizer:
         letters, numbers = (self._latin(kind) for kind in "LN")
         pattern = pattern.replace(r"[\p{L}]", f"[{letters}]").replace(r"[\p{N}]", f"[{numbers}]")
         self.words = re.compile(pattern.replace(r"\p{L}", letters).replace(r"\p{N}", numbers))
-        special = "|".join(re.escape(t["content"]) for t in spec["added_tokens"])
-        self.unusual = re.compile(rf"[^\x09-\x0d\x20-\x7e\xa0-ɏ]|{special}")
+        self.special = [t["content"] for t in spec["added_tokens"]]
+        self.unusual = re.compile(r"[^\x09-\x0d\x20-\x7e\xa0-ɏ]")
         self.merged, self.ids = self._merges(spec["model"])
         self.known: dict[str, bytes] = {}
+        self.known_before: dict[str, bytes] = {}
 
     @staticmethod
-    def _merges(model: dict) -> tuple[tiktoken.Encoding, np.ndarray]:
-        """The same merges on bytes, and the vocabulary's id of each rank.
+    def _merges(model: dict) -> tuple[tiktoken.Encoding, list[bytes]]:
+        """The same merges on bytes, and the vocabulary's id of each rank in
+        four bytes.
 
         The end of a word is byte 0xFF, which occurs in no text.  It joins the
         last letter before anything else merges, so those pairs rank first.
@@ -244,7 +247,7 @@ class WordTokenizer:
                 tokens.append((first, number, data + b"\xff" * ends))
         tokens.sort()
         ranks = {data: n for n, (_, _, data) in enumerate(tokens)}
-        ids = np.array([number for _, number, _ in tokens], "<u4")
+        ids = [number.to_bytes(4, "little") for _, number, _ in tokens]
         return tiktoken.Encoding("words", pat_str=".", mergeable_ranks=ranks, special_tokens={}), ids
 
     @staticmethod
@@ -253,16 +256,20 @@ class WordTokenizer:
 
     def _word(self, word: str) -> bytes:
         if len(self.known) >= _REMEMBERED:
-            self.known.clear()
-        ranks = self.merged._encode_single_piece(word.encode() + b"\xff")
-        ids = self.known[word] = self.ids[ranks].tobytes()
+            self.known_before, self.known = self.known, {}
+        ids = self.known_before.get(word)
+        if not ids:
+            ids = b"".join([self.ids[r] for r in self.merged._encode_single_piece(word.encode() + b"\xff")])
+        self.known[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit numbers."""
-        if self.unusual.search(text):
+        # A few capitals leave the Latin blocks when they are lower-cased.
+        lowered = text.lower()
+        if self.unusual.search(text) or self.unusual.search(lowered) or any(s in text for s in self.special):
             return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        words, known = self.words.findall(text.lower()), self.known
+        words, known = self.words.findall(lowered), self.known
         try:
             return b"".join([known[w] for w in words])
         except KeyError:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from postlens.llm.packing import pack_pieces, plan_sequences, token_pieces
+from postlens.llm.packing import WordTokenizer, pack_pieces, plan_sequences, token_pieces
 
 
 @pytest.mark.parametrize("seed", range(6))
@@ -68,6 +68,16 @@ def test_documents_in_sequences(spark):
     assert sorted(got, key=str) == sorted(expected, key=str)
 
 
+def test_ids_of_all_latin_letters_and_odd_signs():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, words = Tokenizer.from_file(path), WordTokenizer(path)
+    letters = [chr(n) for n in range(0x250)] + list("ΣςİẞǅΩ漢🙂\u0301\u0307\u200b\u200d\u2003\u2028\u3000\ufeff")
+    texts = [f"{c} a{c} {c}b A{c}B c{c}{c}'s 1{c}2" for c in letters]
+    texts += ["The ƏLİYEV family", "ΟΔΟΣ ΟΔΟΣ. e\u0301 E \u0301", "a<|endoftext|>b <|ENDOFTEXT|> <|startoftext|>", "x\x1cy z"]
+    for text in texts:
+        assert np.frombuffer(words.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], "doc_id long, length long")
     assert pack_pieces(empty).collect() == []

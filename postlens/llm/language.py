@@ -8,7 +8,6 @@ are thus told apart by weights learnt from those languages alone.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from itertools import combinations
@@ -29,7 +28,6 @@ FAMILIES = {
 }
 UNKNOWN = "und"
 _WIDTH = 2048
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def letter_profile(text: str) -> np.ndarray:
@@ -138,7 +136,7 @@ def identify_language(docs: DataFrame, model: LanguageModel | None, text_col: st
     def predict(texts: pd.Series) -> pd.DataFrame:
         fitted = shared.value
         out = [
-            fitted.predict(letter_profile(t)) if fitted and t and _LETTER.search(t) else (UNKNOWN, 0.0) for t in texts
+            fitted.predict(letter_profile(t)) if fitted and t and any(map(str.isalpha, t)) else (UNKNOWN, 0.0) for t in texts
         ]
         return pd.DataFrame(out, columns=["lang", "score"])
 

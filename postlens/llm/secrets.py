@@ -51,11 +51,20 @@ _WALKS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopq
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:0[1-9]|[12]\d|3[01]))?|\d{1,2}[-/.]\d{1,2}[-/.]\d{2,4}")
 _LEET = str.maketrans("@4310$57", "aaelosst")
 _JOINTS = frozenset("-/.,;:!?)")
+_REPEAT = re.compile(r"(.)\1\1+", re.S)
+_PARAMETER_END = re.compile("[&#]")
+#: Signs at which code goes on after a value.
+_CODE = re.compile(r"[(),;<>\[\]{}&#]")
 
 
 def frequent_words(docs: DataFrame, text_col: str = "text") -> dict[str, int]:
-    """Ranks of the words that occur in most texts, and of ``COMMON_WORDS``."""
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower(text_col), r"[^\p{L}]+"))).alias("word"))
+    """Ranks of the words that occur in most texts, and of ``COMMON_WORDS``.
+
+    What stands in a credential's place doesn't count, so that a password isn't
+    taken for a word because many texts repeat it.
+    """
+    rest = F.regexp_replace(F.col(text_col), f"(?i){_CONTEXT.pattern}", " ")
+    words = docs.select(F.explode(F.array_distinct(F.split(F.lower(rest), r"[^\p{L}]+"))).alias("word"))
     counts = words.where(F.length("word").between(3, _LETTERS)).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     most = counts.where(F.col("n") >= _TEXTS).orderBy(F.desc("n"), "word").limit(WORDS)
     # Gathered in one row, the words are cut to the limit before they are sent.
@@ -63,21 +72,41 @@ def frequent_words(docs: DataFrame, text_col: str = "text") -> dict[str, int]:
     return {w["word"]: n for n, w in enumerate(ranked["words"], 1)} | _RANKS
 
 
-def guess_cost(value: str, ranks: Mapping[str, int] = _RANKS) -> float:
+def guess_cost(value: str, ranks: Mapping[str, int] = _RANKS, enough: float = math.inf) -> float:
     """Decimal logarithm of the guesses that the cheapest segmentation needs.
 
     A brute-force character costs a factor of ten, and each further segment
     another factor of two for the choice of where to cut.  A sign that joins
-    or ends words in prose costs only that factor after a word.
+    or ends words in prose costs only that factor after a word.  Once the cost
+    is sure to reach ``enough``, some number from there up is returned.
     """
     plain = value.lower()
     unmasked = plain.translate(_LEET)
     cut = math.log10(2)
-    best = [0.0] + [math.inf] * len(value)
-    for i in range(len(value)):
+    size = len(value)
+    best = [0.0] + [math.inf] * size
+    repeats = (m.span() for m in _REPEAT.finditer(value))
+    first, last = next(repeats, (size, size))
+    i = 0
+    while True:
+        if i > last:
+            first, last = next(repeats, (size, size))
+        # Repeats that end here.  Those from elsewhere in the run cost more,
+        # since two repeats are never cheaper than one.
+        if i - first >= 3:
+            starts = {*range(first, min(first + _LETTERS, i - 3) + 1), *range(max(first, i - 8), i - 2)}
+            best[i] = min(best[i], *(best[k] + (cut if k else 0) + 1 + math.log10(i - k) for k in starts))
+        if i == size:
+            return best[i]
+        # For the same reason, the middle of a long run is left out.
+        if i == first + 2 * _LETTERS and last - i > 2 * _LETTERS:
+            i = last - 2 * _LETTERS
+            continue
+        if i % 32 == 0 and i <= first and min(best[max(0, i - 32) : i + 1]) >= enough:
+            return enough
         here = best[i] + (cut if i else 0)
         best[i + 1] = min(best[i + 1], best[i] + 1)
-        for n in range(3, min(_LETTERS, len(value) - i) + 1):
+        for n in range(3, min(_LETTERS, size - i) + 1):
             if rank := ranks.get(unmasked[i : i + n]):
                 changed = (value[i : i + n] != plain[i : i + n]) + (plain[i : i + n] != unmasked[i : i + n])
                 price = here + math.log10(rank + 1) + changed
@@ -86,19 +115,14 @@ def guess_cost(value: str, ranks: Mapping[str, int] = _RANKS) -> float:
                     best[i + n + 1] = min(best[i + n + 1], price + cut)
         if date := _DATE.match(value, i):
             best[date.end()] = min(best[date.end()], here + math.log10(365 * 120))
-        same = i + 1
-        while same < len(value) and value[same] == value[i]:
-            same += 1
-            if same - i >= 3:
-                best[same] = min(best[same], here + 1 + math.log10(same - i))
         for row in _WALKS:
             for keys in (row, row[::-1]):
                 at, n = keys.find(plain[i]), 0
-                while at >= 0 and i + n < len(value) and at + n < len(keys) and plain[i + n] == keys[at + n]:
+                while at >= 0 and i + n < size and at + n < len(keys) and plain[i + n] == keys[at + n]:
                     n += 1
                     if n >= 3:
                         best[i + n] = min(best[i + n], here + math.log10(len(row) * 2 * n))
-    return best[-1]
+        i += 1
 
 
 def secret_spans(text: str, min_cost: float, ranks: Mapping[str, int] = _RANKS) -> list[tuple[str, int, int]]:
@@ -109,11 +133,16 @@ def secret_spans(text: str, min_cost: float, ranks: Mapping[str, int] = _RANKS)
     known = list(found)
     for m in _CONTEXT.finditer(text):
         start, end = m.span(1)
+        if text[m.start() - 1 : m.start()] in ("?", "&"):
+            # The value of a web address ends where the next one begins.
+            end = start + len(_PARAMETER_END.split(text[start:end], maxsplit=1)[0])
         if any(s <= start and end <= e for _, s, e in known):
             continue
-        # A pattern may end at the first unusual sign; the value goes on.
-        begun = max((e for _, s, e in known if s <= start < e), default=end)
-        if any(map(str.isalnum, text[begun:end])) or guess_cost(m[1], ranks) >= min_cost:
+        # A pattern may end at the first unusual sign; the value goes on, at
+        # most up to a sign that belongs to code.  What follows is priced.
+        begun = max((e for _, s, e in known if s <= start < e), default=start)
+        goes_on = begun > start and any(map(str.isalnum, _CODE.split(text[begun:end], maxsplit=1)[0]))
+        if goes_on or guess_cost(text[begun:end], ranks, min_cost) >= min_cost:
             found.append(("guess", start, end))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 

@@ -23,9 +23,12 @@ from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,9 +37,10 @@ from tokenizers import Tokenizer
 from postlens.llm.bpe import byte_letters
 from postlens.session import arrow_transfers, default_parallelism, materialize
 
-#: Words whose ids a worker remembers in each of two lots; when one is full, the
-#: other is forgotten but for the words met since.
-_REMEMBERED = 150_000
+#: Bytes of text that are split at once, beyond a single long text.
+_AT_ONCE = 8 << 20
+#: Signs that end a word and a part of a text while they are encoded.
+_END, _BETWEEN = "\0", "\x01"
 
 #: A kind of sequence: how many there are, and their lengths with counts.
 Kind = tuple[int, dict[int, int]]
@@ -205,11 +209,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
 
 
 class WordTokenizer:
-    """A ``tokenizers`` file whose words are encoded one by one.
+    """A ``tokenizers`` file applied to the parts of texts between blanks.
 
-    The ids of a word don't depend on its neighbours, so they are remembered.
-    Texts with characters outside the Latin blocks, before or after they are
-    lower-cased, and texts with special tokens go through the library whole.
+    The ids of a part don't depend on its neighbours.  Arrow splits a batch of
+    texts and finds its distinct parts, and only these are encoded, all in one
+    call.  Parts with characters outside the Latin blocks, before or after they
+    are lower-cased, and those with special tokens go through the library.
     """
 
     def __init__(self, path: str) -> None:
@@ -221,19 +226,20 @@ class WordTokenizer:
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         letters, numbers = (self._latin(kind) for kind in "LN")
         pattern = pattern.replace(r"[\p{L}]", f"[{letters}]").replace(r"[\p{N}]", f"[{numbers}]")
-        self.words = re.compile(pattern.replace(r"\p{L}", letters).replace(r"\p{N}", numbers))
-        self.special = [t["content"] for t in spec["added_tokens"]]
-        self.unusual = re.compile(r"[^\x09-\x0d\x20-\x7e\xa0-ɏ]")
+        # The sign between parts is a word of its own.
+        pattern = pattern.replace(r"[^\s", rf"[^\s{_BETWEEN}")
+        pattern = pattern.replace(r"\p{L}", letters).replace(r"\p{N}", numbers)
+        self.words = re.compile(f"{_BETWEEN}|{pattern}")
+        special = [re.escape(t["content"]) for t in spec["added_tokens"]]
+        self.unusual = re.compile("|".join([r"[^\x09-\x0d\x20-\x7e\xa0-ɏ]", *special]))
         self.merged, self.ids = self._merges(spec["model"])
-        self.known: dict[str, bytes] = {}
-        self.known_before: dict[str, bytes] = {}
+        self.between = self.merged.encode_single_token((_BETWEEN + _END).encode())
 
     @staticmethod
-    def _merges(model: dict) -> tuple[tiktoken.Encoding, list[bytes]]:
-        """The same merges on bytes, and the vocabulary's id of each rank in
-        four bytes.
+    def _merges(model: dict) -> tuple[tiktoken.Encoding, np.ndarray]:
+        """The same merges on bytes, and the vocabulary's id of each rank.
 
-        The end of a word is byte 0xFF, which occurs in no text.  It joins the
+        The end of a word is a byte that occurs in no usual text.  It joins the
         last letter before anything else merges, so those pairs rank first.
         """
         byte_of = {c: b for b, c in byte_letters().items()}
@@ -244,36 +250,50 @@ class WordTokenizer:
             if all(c in byte_of for c in word):
                 data = bytes(byte_of[c] for c in word)
                 first = 0 if ends and len(data) == 1 else 1
-                tokens.append((first, number, data + b"\xff" * ends))
+                tokens.append((first, number, data + _END.encode() * ends))
         tokens.sort()
         ranks = {data: n for n, (_, _, data) in enumerate(tokens)}
-        ids = [number.to_bytes(4, "little") for _, number, _ in tokens]
-        return tiktoken.Encoding("words", pat_str=".", mergeable_ranks=ranks, special_tokens={}), ids
+        ids = np.array([number for _, number, _ in tokens], "<u4")
+        return tiktoken.Encoding("words", pat_str=f"[^{_END}]+{_END}", mergeable_ranks=ranks, special_tokens={}), ids
 
     @staticmethod
     def _latin(kind: str) -> str:
         return "".join(re.escape(c) for c in map(chr, range(0x250)) if unicodedata.category(c)[0] == kind)
 
-    def _word(self, word: str) -> bytes:
-        if len(self.known) >= _REMEMBERED:
-            self.known_before, self.known = self.known, {}
-        ids = self.known_before.get(word)
-        if not ids:
-            ids = b"".join([self.ids[r] for r in self.merged._encode_single_piece(word.encode() + b"\xff")])
-        self.known[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit numbers."""
-        # A few capitals leave the Latin blocks when they are lower-cased.
-        lowered = text.lower()
-        if self.unusual.search(text) or self.unusual.search(lowered) or any(s in text for s in self.special):
-            return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        words, known = self.words.findall(lowered), self.known
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            return b"".join([known.get(w) or self._word(w) for w in words])
+    def _encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all parts after each other, and how many each has."""
+        unusual = []
+        if any(map(self.unusual.search, (text := "\n".join(parts), text.lower()))):
+            unusual = [n for n, p in enumerate(parts) if self.unusual.search(p) or self.unusual.search(p.lower())]
+        usual = list(parts)
+        for n in unusual:
+            usual[n] = ""
+        joined = _BETWEEN.join(usual).lower()
+        ranks = np.array(self.merged.encode_ordinary(_END.join([*self.words.findall(joined + _BETWEEN), ""])))
+        ends = np.flatnonzero(ranks == self.between)
+        sizes = np.diff(ends, prepend=-1) - 1
+        ids = np.delete(self.ids[ranks], ends)
+        if not unusual:
+            return ids, sizes
+        found = np.split(ids, np.cumsum(sizes)[:-1])
+        for n in unusual:
+            found[n] = np.array(self.whole.encode(parts[n], add_special_tokens=False).ids, "<u4")
+        return np.concatenate(found), np.array([len(f) for f in found])
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of every text; null texts have none."""
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        parts = split.flatten().dictionary_encode()
+        if not len(parts):
+            return [np.zeros(0, "<u4") for _ in texts]
+        ids, sizes = self._encode_parts(parts.dictionary.to_pylist())
+        starts = np.cumsum(sizes) - sizes
+        used = parts.indices.to_numpy()
+        ends = np.append(0, np.cumsum(sizes[used]))
+        # Where each token of the texts stands among those of distinct parts.
+        places = np.repeat(starts[used] - ends[:-1], sizes[used])
+        places += np.arange(ends[-1])
+        return np.split(ids[places], ends[split.offsets.to_numpy()[1:-1]])
 
 
 @lru_cache(maxsize=1)
@@ -293,15 +313,21 @@ def token_pieces(
     writer of the sequences can check what it encodes.
     """
 
-    @F.pandas_udf("array<struct<length:bigint,crc:bigint>>")
-    def cut(texts: pd.Series) -> pd.Series:
-        words, end, step = load_words(tokenizer), np.array([end_id], "<u4").tobytes(), 4 * capacity
-        out = []
-        for text in texts:
-            ids = words.encode(text or "") + end
-            parts = (ids[at : at + step] for at in range(0, len(ids), step))
-            out.append([{"length": len(p) // 4, "crc": zlib.crc32(p)} for p in parts])
-        return pd.Series(out, dtype=object)
+    @F.arrow_udf("array<struct<length:bigint,crc:bigint>>")
+    def cut(texts: pa.Array) -> pa.Array:
+        words, end = load_words(tokenizer), np.array([end_id], "<u4")
+        counts, lengths, checks = [0], [], []
+        lot = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64) // _AT_ONCE
+        bounds = [*np.flatnonzero(np.diff(lot, prepend=-1)).tolist(), len(texts)]
+        for first, last in pairwise(bounds):
+            for ids in words.encode(texts.slice(first, last - first)):
+                whole = np.append(ids, end)
+                parts = [whole[n : n + capacity] for n in range(0, len(whole), capacity)]
+                counts.append(len(parts))
+                lengths += map(len, parts)
+                checks += map(zlib.crc32, parts)
+        pieces = pa.StructArray.from_arrays([pa.array(lengths, pa.int64()), pa.array(checks, pa.int64())], ["length", "crc"])
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), pieces)
 
     found = docs.select(F.col(id_col), cut(F.col(text_col)).alias("found"))
     return found.select(id_col, F.posexplode("found").alias("piece", "part")).select(

@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -74,8 +75,8 @@ def test_ids_of_all_latin_letters_and_odd_signs():
     letters = [chr(n) for n in range(0x250)] + list("ΣςİẞǅΩ漢🙂\u0301\u0307\u200b\u200d\u2003\u2028\u3000\ufeff")
     texts = [f"{c} a{c} {c}b A{c}B c{c}{c}'s 1{c}2" for c in letters]
     texts += ["The ƏLİYEV family", "ΟΔΟΣ ΟΔΟΣ. e\u0301 E \u0301", "a<|endoftext|>b <|ENDOFTEXT|> <|startoftext|>", "x\x1cy z"]
-    for text in texts:
-        assert np.frombuffer(words.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, ascii(text)
+    for text, ids in zip(texts, words.encode(pa.array(texts)), strict=True):
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, ascii(text)
 
 
 def test_no_documents(spark):

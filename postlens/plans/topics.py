@@ -31,7 +31,7 @@ from postlens.functions.text import raw_tokens
 from postlens.operators import cohort, features, kmeans, profiles, vectors, words
 from postlens.operators.features import DOC_KEY, DEFAULT_VOCAB_SIZE
 from postlens.session import materialize
-from postlens.sources.tables import TableSet
+from postlens.sources.tables import TableSet, read_if_present
 
 
 @dataclass
@@ -281,11 +281,9 @@ def k_sweep(
     done: set[int] = set()
     if progress_path:
         progress_path = f"{progress_path.rstrip('/')}/{_sweep_id(posts, min_posts, seed, False)}"
-        try:
-            prev = spark.read.parquet(f"{progress_path}/*")
-            done = {r["k"] for r in prev.select("k").distinct().collect()}
-        except Exception:
-            done = set()
+        earlier = read_if_present(spark, f"{progress_path}/*")
+        if earlier is not None:
+            done = {r["k"] for r in earlier.select("k").distinct().collect()}
     terms = features.ordered_terms(corpus.vocabulary)
     remaining = [k for k in range(k_from, k_to + 1) if k not in done]
     for k in remaining:

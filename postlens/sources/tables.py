@@ -14,6 +14,7 @@ import time
 import uuid
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,19 @@ def _new_run_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet files at ``path``, or None if there are none yet.
+
+    Any other failure to read is an error.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class TableSet:
     """A folder of result tables that are replaced together."""
 
@@ -47,9 +61,8 @@ class TableSet:
         return run_id
 
     def latest_run(self) -> str | None:
-        try:
-            commits = self.spark.read.parquet(f"{self.base}/{_COMMITS}/*")
-        except Exception:
+        commits = read_if_present(self.spark, f"{self.base}/{_COMMITS}/*")
+        if commits is None:
             return None
         row = commits.agg(F.max("run_id").alias("run_id")).first()
         return row["run_id"] if row else None

@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 
 #: Vectors in one shard at most, and shards at least.
 SHARD_VECTORS, SHARDS = 100_000, 8
+#: Each shard searches as hard as it takes to find this share of the nearest
+#: vectors of some trial queries.
+TRIAL_RECALL, _TRIALS = 0.95, 64
 _TOGETHER = 256
 
 
@@ -112,8 +115,12 @@ class GraphIndex:
         return at
 
     def _walk(self, queries: np.ndarray, start: np.ndarray, graph: np.ndarray, effort: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``effort`` nearest nodes found for each query, nearest first."""
-        b = len(queries)
+        """The ``effort`` nearest nodes found for each query, nearest first.
+
+        A step opens the nearest node that is still closed, or several in a
+        search that keeps many.
+        """
+        b, each = len(queries), max(1, effort // 96)
         rows = np.arange(b)[:, None]
         seen = np.zeros((b, len(graph) + 1), bool)  # the last column is for -1
         seen[:, -1] = True
@@ -125,14 +132,20 @@ class GraphIndex:
         nodes[:, : start.shape[1]], near[:, : start.shape[1]] = start, first
         open_ = nodes >= 0
         while True:
-            best = np.where(open_, near, -np.inf).argmax(1)
-            active = np.flatnonzero(open_[np.arange(b), best])
+            waiting = np.where(open_, near, -np.inf)
+            best = np.argpartition(-waiting, each - 1, axis=1)[:, :each] if each > 1 else waiting.argmax(1)[:, None]
+            active = np.flatnonzero(open_[rows, best].any(1))
             if not len(active):
                 order = np.argsort(-near, axis=1, kind="stable")
                 return np.take_along_axis(nodes, order, 1), np.take_along_axis(near, order, 1)
-            open_[active, best[active]] = False
-            following = graph[nodes[active, best[active]]]
-            fresh = ~seen[active[:, None], following]
+            row, best = active[:, None], best[active]
+            following = np.where(open_[row, best][:, :, None], graph[nodes[row, best]], -1).reshape(len(active), -1)
+            open_[row, best] = False
+            if each > 1:  # nodes opened together may have common neighbours
+                following.sort(axis=1)
+            fresh = ~seen[row, following]
+            if each > 1:
+                fresh[:, 1:] &= following[:, 1:] != following[:, :-1]
             seen[active[:, None], following] = True
             value = np.einsum("bd,bcd->bc", queries[active], self.x[following])
             value[~fresh] = -np.inf
@@ -152,6 +165,21 @@ class GraphIndex:
             found[:, : nodes.shape[1]] = np.where(nodes >= 0, self.order[nodes], -1)
         return found
 
+    def effort_for(self, trials: np.ndarray, count: int, effort: int, recall: float = TRIAL_RECALL) -> int:
+        """``effort``, doubled until searches find ``recall`` of what a full
+        comparison of the ``trials`` finds."""
+        x = self.x[:, :-1]
+        padded = np.hstack([trials, np.zeros((len(trials), 1))]).astype(np.float32)
+        count = min(count, len(x))
+        bar = np.partition(trials.astype(np.float32) @ x.T, -count, axis=1)[:, -count, None]
+        start = self._enter(padded)
+        while effort < len(x):
+            near = self._walk(padded, start, self.levels[-1], max(effort, count))[1][:, :count]
+            if (near >= bar - 1e-5 * np.abs(bar)).mean() >= recall:
+                break
+            effort *= 2
+        return effort
+
 
 class Copies:
     """The distinct vectors of a shard and the ids that share each of them."""
@@ -200,11 +228,13 @@ def _search_shards(count: int, effort: int):
             if len(queries) and ids and index is None:
                 copies = Copies(np.concatenate(ids), np.concatenate(vectors))
                 index = GraphIndex(copies.vectors)
+                trials = np.vstack([np.stack(queries["vector"].iloc[:_TRIALS].to_numpy()), copies.vectors[:_TRIALS]])
+                tried = index.effort_for(trials.astype(np.float64), count + 1, effort)
             for at in range(0, len(queries) if index else 0, _TOGETHER):
                 part = queries.iloc[at : at + _TOGETHER]
                 q = np.stack(part["vector"].to_numpy()).astype(np.float64)
                 own = part["id"].to_numpy()
-                found = index.search(q, count + 1, effort)
+                found = index.search(q, count + 1, tried)
                 near = np.einsum("bd,bcd->bc", q, copies.vectors[found].astype(np.float64))
                 query, id_, score = copies.expand(found, near, count + 1)
                 other = id_ != own[query]
@@ -230,7 +260,9 @@ def nearest(
     """The ``count`` vectors with the largest inner product for each query.
 
     Returns query_id, rank (from 1), vec_id and score, ties by smaller id.  A
-    query doesn't find the vector with its own id.  Vectors that are null,
+    query doesn't find the vector with its own id.  Searches keep ``effort``
+    vectors in view, and more in shards where trial queries miss too many of
+    their nearest.  Vectors that are null,
     zero or not finite take no part; all others must have one length.  Rows
     with equal ids are found once.
     """

@@ -57,3 +57,14 @@ def test_large_group_of_copies(spark):
             assert ids == best
         hits += len(set(ids) & set(best))
     assert len(found) == 102 and hits / (20 * len(found)) >= 0.9
+
+
+def test_recall_without_clusters(spark):
+    """Random vectors have no near neighbours that links could lead to."""
+    draw = np.random.default_rng(11)
+    x = draw.normal(size=(24_000, 64))
+    frame = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(x)], "vec_id long, embedding array<double>")
+    rows = nearest(frame, frame.where("vec_id % 100 = 0")).collect()
+    bars = {q: np.sort(np.delete(x @ x[q], q))[-20] - 1e-9 for q in range(0, len(x), 100)}
+    assert len(rows) == 20 * len(bars)
+    assert sum(r["score"] >= bars[r["query_id"]] for r in rows) / len(rows) >= 0.9

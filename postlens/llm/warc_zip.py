@@ -5,7 +5,8 @@ A package holds ``archive/data.warc.gz``, one gzip member for each record, and
 stored without further compression, so a record can be read by its range of
 bytes alone: the reader looks up the ZIP's central directory (with the 64-bit
 extensions of large packages), then the index, then the records it wants.
-Nothing is unpacked.
+Nothing is unpacked.  Packages of other writers may hold several archives and
+indexes, the latter sorted by URL or compressed.
 
 Paths may have any scheme that ``pyarrow.fs`` opens on the executors.
 """
@@ -13,6 +14,7 @@ Paths may have any scheme that ``pyarrow.fs`` opens on the executors.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import io
 import json
@@ -78,7 +80,10 @@ def parse_record(data: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
 
     head, _, rest = data.partition(b"\r\n\r\n")
     warc = fields(head)
-    http, _, payload = rest[: int(warc["content-length"])].partition(b"\r\n\r\n")
+    block = rest[: int(warc["content-length"])]
+    if not warc.get("content-type", "").startswith("application/http"):
+        return warc, {}, block
+    http, _, payload = block.partition(b"\r\n\r\n")
     return warc, fields(http), payload
 
 
@@ -196,30 +201,52 @@ def write_packages(records: DataFrame, folder: str) -> DataFrame:
     return materialize(columns.mapInPandas(_write_packages(folder), "path string, records long"))
 
 
+def _index_lines(file, member: Member) -> list[bytes]:
+    """The lines of an index, whether compressed by the ZIP, itself, or not."""
+    file.seek(data_start(file, member))
+    lines = file.read(member.size)
+    if member.method == zipfile.ZIP_DEFLATED:
+        lines = zlib.decompress(lines, -15)
+    if lines[:2] == b"\x1f\x8b":
+        lines = gzip.decompress(lines)
+    return [line for line in lines.splitlines() if b"{" in line and not line.startswith(b"!")]
+
+
+def _places_of_records(file, path: str) -> list[tuple[int, int]]:
+    """Where each indexed record of a package begins, and its size, in order."""
+    members = read_directory(file, file.size())
+    archives = {name.removeprefix("archive/"): m for name, m in members.items() if name.startswith("archive/") and m.size}
+    starts, places = {}, set()
+    for name, member in members.items():
+        if not name.startswith("indexes/") or not name.removesuffix(".gz").endswith((".cdx", ".cdxj")):
+            continue
+        for line in _index_lines(file, member):
+            place = json.loads(line[line.index(b"{") :])
+            archive = place.get("filename", "").removeprefix("archive/") or (next(iter(archives)) if len(archives) == 1 else "")
+            if archive not in archives:
+                raise ValueError(f"{path}: {name} names no archive of the package: {archive!r}")
+            if archive not in starts:
+                if archives[archive].method != zipfile.ZIP_STORED:
+                    raise ValueError(f"{path}: {archive} is compressed as a whole")
+                starts[archive] = data_start(file, archives[archive])
+            places.add((starts[archive] + int(place["offset"]), int(place["length"])))
+    return sorted(places)
+
+
 def _locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path in batch["path"]:
             store, name = fs.FileSystem.from_uri(path)
             with store.open_input_file(name) as file:
-                members = read_directory(file, file.size())
-                index, archive = members[INDEX], members[ARCHIVE]
-                if archive.method != zipfile.ZIP_STORED:
-                    raise ValueError(f"{path}: {ARCHIVE} is compressed as a whole")
-                first = data_start(file, archive)
-                file.seek(data_start(file, index))
-                lines = file.read(index.size)
-            if index.method == zipfile.ZIP_DEFLATED:
-                lines = zlib.decompress(lines, -15)
-            ranges, start, sizes = [], 0, []
-            for line in lines.splitlines():
-                place = json.loads(line[line.index(b"{") :])
-                if sizes and sum(sizes) + int(place["length"]) > RANGE_BYTES or len(sizes) == RANGE_RECORDS:
-                    ranges.append((path, first + start, sizes))
-                    sizes = []
-                start = start if sizes else int(place["offset"])
-                sizes.append(int(place["length"]))
-            if sizes:
-                ranges.append((path, first + start, sizes))
+                places = _places_of_records(file, path)
+            ranges, end, total = [], None, 0
+            for at, size in places:
+                # Records that the index leaves out may lie in between.
+                if at != end or total + size > RANGE_BYTES or len(ranges[-1][2]) == RANGE_RECORDS:
+                    ranges.append((path, at, []))
+                    total = 0
+                ranges[-1][2].append(size)
+                end, total = at + size, total + size
             yield pd.DataFrame(ranges, columns=["path", "start", "sizes"])
 
 
@@ -233,17 +260,23 @@ def _read_ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 data = file.read(int(sum(sizes)))
             rows, at = [], 0
             for size in sizes:
-                warc, http, payload = parse_record(zlib.decompress(data[at : at + size], 31))
+                record = data[at : at + size]
+                warc, http, payload = parse_record(zlib.decompress(record, 31) if record[:2] == b"\x1f\x8b" else record)
                 at += size
-                digest = warc["warc-payload-digest"].removeprefix("sha1:")
+                stated = warc.get("warc-payload-digest")
                 revisit = warc["warc-type"] == "revisit"
-                if not revisit and base32_sha1(payload) != digest:
+                digest = stated.removeprefix("sha1:") if stated else None if revisit else base32_sha1(payload)
+                # Writers differ in what they count as the payload of a body
+                # that was sent in chunks.
+                checked = not revisit and (stated or "").startswith("sha1:") and "transfer-encoding" not in http
+                if checked and base32_sha1(payload) != digest:
                     raise ValueError(f"{path}: payload of {warc['warc-record-id']} is damaged")
-                refers_to = warc["warc-refers-to"].strip("<>") if revisit else None
-                full = int(http["content-length"]) if revisit else len(payload)
+                refers_to = warc.get("warc-refers-to", "").strip("<>") or None
+                length = http.get("content-length") if revisit else len(payload)
+                full = None if length is None else int(length)
                 kept = None if revisit else payload
-                rows.append((warc["warc-record-id"].strip("<>"), warc["warc-target-uri"], warc["warc-type"], refers_to, kept, full, digest))
-            yield pd.DataFrame(rows, columns=names)
+                rows.append((warc["warc-record-id"].strip("<>"), warc.get("warc-target-uri"), warc["warc-type"], refers_to, kept, full, digest))
+            yield pd.DataFrame(rows, columns=names).astype({"payload_bytes": "Int64"})
 
 
 def read_packages(packages: DataFrame) -> DataFrame:
@@ -251,7 +284,8 @@ def read_packages(packages: DataFrame) -> DataFrame:
 
     Each package is looked up once; its records are then dealt out as ranges
     of bytes, so a large package is read by many tasks.  Payloads are checked
-    against their digests; revisits have none.
+    against their SHA-1 digests, unless they were sent in chunks; revisits have
+    none.  What a record of another writer doesn't state is null.
     """
     ranges = packages.select("path").mapInPandas(_locate, "path string, start long, sizes array<long>")
     dealt = ranges.repartition(default_parallelism(packages.sparkSession), "path", "start")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import gzip
 import io
+import json
 import zipfile
 from collections import defaultdict
 
 import pytest
 
-from postlens.llm.warc_zip import archive_pages, base32_sha1, data_start, read_directory
+from postlens.llm.warc_zip import archive_pages, base32_sha1, data_start, read_directory, read_packages
 
 
 @pytest.mark.parametrize("wide", [False, True])
@@ -55,3 +57,50 @@ def test_pages_come_back(spark):
 
 def test_no_pages(spark):
     assert archive_pages(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
+
+
+def record(kind, number, payload, **fields):
+    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n"
+    block = payload if kind == "resource" else http + payload
+    head = {"WARC-Type": kind, "WARC-Record-ID": f"<urn:r:{number}>", "WARC-Target-URI": f"http://a.test/{number}"}
+    head |= {"Content-Type": "text/plain" if kind == "resource" else "application/http; msgtype=response"}
+    head |= fields | {"Content-Length": str(len(block))}
+    return b"WARC/1.0\r\n" + "".join(f"{k}: {v}\r\n" for k, v in head.items()).encode() + b"\r\n" + block + b"\r\n\r\n"
+
+
+def test_package_of_another_writer(spark, tmp_path):
+    """Two archives, one of them plain; indexes by URL, one compressed, that
+    leave out some records and name others twice."""
+    path, lines = str(tmp_path / "other.wacz"), []
+    with zipfile.ZipFile(path, "w") as package:
+        for archive, pack in (("one.warc.gz", gzip.compress), ("two.warc", bytes)):
+            data = b""
+            for n in range(6):
+                number = f"{archive[:3]}{n}"
+                payload = f"page {number}".encode()
+                if n == 1:
+                    part = record("resource", number, payload)
+                elif n == 2:
+                    part = record("revisit", number, b"", **{"WARC-Payload-Digest": "sha1:ABC"})
+                else:
+                    part = record("response", number, payload, **{"WARC-Payload-Digest": f"sha1:{base32_sha1(payload)}"})
+                part = pack(part)
+                if n != 4:
+                    place = {"url": f"http://a.test/{n}", "filename": archive, "offset": str(len(data)), "length": str(len(part))}
+                    lines.append(f"test,a)/{9 - n} 2020 {json.dumps(place)}")
+                data += part
+            package.writestr(f"archive/{archive}", data)
+        package.writestr("indexes/index.cdx.gz", gzip.compress("\n".join(sorted(lines)).encode()))
+        package.writestr("indexes/index.idx", '!meta 0 {"format": "cdxj-gzip-1.0", "filename": "index.cdx.gz"}')
+        package.writestr("indexes/more.cdxj", "\n".join(lines[:3]), zipfile.ZIP_DEFLATED)
+        package.writestr("pages/pages.jsonl", "{}")
+    got = read_packages(spark.createDataFrame([(f"file://{path}",)], "path string")).collect()
+    expected = []
+    for archive in ("one", "two"):
+        for n in (0, 1, 2, 3, 5):
+            payload = f"page {archive}{n}".encode()
+            kind = {1: "resource", 2: "revisit"}.get(n, "response")
+            content = (None, None, "ABC") if n == 2 else (payload, len(payload), base32_sha1(payload))
+            expected.append((f"urn:r:{archive}{n}", f"http://a.test/{archive}{n}", kind, None, *content))
+    rows = [(*r[:4], None if r["payload"] is None else bytes(r["payload"]), *r[5:]) for r in got]
+    assert sorted(rows) == sorted(expected)

@@ -133,7 +133,9 @@ def encode_texts(docs: DataFrame, tokenizer: str, text_col: str = "text", long_t
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
 
     rest = docs.drop(text_col)
-    packed = docs.select(F.struct(*[F.col(c) for c in rest.columns], F.lit(0).alias("_")).alias("row"), F.col(text_col).alias("text"))
+    # A row without other columns still needs a value.
+    others = [F.col(c) for c in rest.columns] or [F.lit(0).alias("none")]
+    packed = docs.select(F.struct(*others).alias("row"), F.col(text_col).alias("text"))
     is_long = F.coalesce(F.length("text") > long_text, F.lit(False))
     short = packed.where(~is_long).select("row", encoded("text").alias("ids"))
 

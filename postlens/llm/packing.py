@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from postlens.llm.bpe import byte_letters
+from postlens.llm.columns import with_results
 from postlens.session import arrow_transfers, default_parallelism, materialize
 
 #: Bytes of text that are split at once, beyond a single long text.
@@ -169,40 +170,40 @@ def _places(kinds: list[Kind]) -> pd.DataFrame:
 def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` column.
 
-    Pieces in one sequence follow each other without gaps.  ``pieces`` is
-    written to the checkpoint folder, since it is read more than once; keep it
+    Pieces in one sequence follow each other without gaps.  Columns with
+    these two names are replaced.  ``pieces`` is written to the checkpoint folder, since it is read more than once; keep it
     narrow.  Lengths must be from 1 to ``capacity``.
     """
     spark = pieces.sparkSession
     parts = default_parallelism(spark)
     # Pieces of one length are numbered in many lots, so that a frequent
     # length is no single task's work.
-    dealt = materialize(pieces.withColumn("_lot", F.pmod(F.xxhash64(*pieces.columns), F.lit(parts))))
-    lots = materialize(dealt.groupBy("length", "_lot").agg(F.count(F.lit(1)).alias("_n")))
-    counts = {int(r[0]): int(r[1]) for r in lots.groupBy("length").agg(F.sum("_n")).collect()}
+    lot = F.pmod(F.xxhash64(*pieces.columns), F.lit(parts))
+    dealt = materialize(pieces.select(F.struct("*").alias("row"), "length", lot.alias("lot")))
+    lots = materialize(dealt.groupBy("length", "lot").agg(F.count(F.lit(1)).alias("n")))
+    counts = {int(r[0]): int(r[1]) for r in lots.groupBy("length").agg(F.sum("n")).collect()}
     if not counts:
-        return pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")})
+        nowhere = F.lit(0).cast("long")
+        return dealt.select(*with_results("row", pieces, {"sequence_id": nowhere, "offset": nowhere}))
     with arrow_transfers(spark):
         places = spark.createDataFrame(_places(plan_sequences(counts, capacity)))
 
-    before = F.coalesce(F.sum("_n").over(Window.partitionBy("length").orderBy("_lot").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    before = F.coalesce(F.sum("n").over(Window.partitionBy("length").orderBy("lot").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     numbered = (
-        dealt.withColumn("_in_lot", F.row_number().over(Window.partitionBy("length", "_lot").orderBy(F.lit(0))) - 1)
-        .join(lots.select("length", "_lot", before.alias("_before")), ["length", "_lot"])
-        .withColumn("_number", F.col("_before") + F.col("_in_lot"))
+        dealt.withColumn("in_lot", F.row_number().over(Window.partitionBy("length", "lot").orderBy(F.lit(0))) - 1)
+        .join(lots.select("length", "lot", before.alias("before")), ["length", "lot"])
+        .withColumn("number", F.col("before") + F.col("in_lot"))
     )
     # The table of places has a bounded number of rows: it depends on the
     # capacity, not on the corpus.
     found = numbered.join(
-        F.broadcast(places.withColumnRenamed("length", "_length")),
-        (F.col("length") == F.col("_length")) & (F.col("_number") >= F.col("from_number")) & (F.col("_number") < F.col("to_number")),
-    )
-    nth = F.col("_number") - F.col("from_number")
-    return found.select(
-        *pieces.columns,
-        (F.col("first_sequence") + F.floor(nth / F.col("each"))).alias("sequence_id"),
-        (F.col("first_offset") + (nth % F.col("each")) * F.col("length")).alias("offset"),
+        F.broadcast(places.withColumnRenamed("length", "size")),
+        (F.col("length") == F.col("size")) & (F.col("number") >= F.col("from_number")) & (F.col("number") < F.col("to_number")),
     )
+    nth = F.col("number") - F.col("from_number")
+    sequence = F.col("first_sequence") + F.floor(nth / F.col("each"))
+    offset = F.col("first_offset") + (nth % F.col("each")) * F.col("length")
+    return found.select(*with_results("row", pieces, {"sequence_id": sequence, "offset": offset}))
 
 
 # --- tokens ---------------------------------------------------------------

@@ -84,8 +84,9 @@ def drop_near_copies(
     Ids must be unique; of rows that share an id, all or none stay.
     """
     marked = mark_near_copies(docs.select(id_col, text_col), id_col, text_col, shingle, max_bits)
-    others = marked.where(~F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_other"))
-    return docs.join(others, F.col(id_col).eqNullSafe(F.col("_other")), "left_anti")
+    others = marked.where(~F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("other"))
+    packed = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"))
+    return packed.join(others, F.col("id").eqNullSafe(F.col("other")), "left_anti").select("row.*")
 
 
 def mark_near_copies(

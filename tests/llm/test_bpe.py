@@ -50,5 +50,13 @@ def test_documents(spark, path):
     assert got == sorted(expected, key=str)
 
 
+def test_column_names_of_any_kind(spark, path):
+    docs = spark.createDataFrame([(1, "a b", 2, 3), (2, "c " * 400, 4, 5)], "_ long, text string, none int, key int")
+    got = encode_texts(docs, path, long_text=300)
+    assert got.columns == ["_", "none", "key", "ids"]
+    assert sorted(r[:3] for r in got.collect()) == [(1, 2, 3), (2, 4, 5)]
+    assert encode_texts(docs.select("text"), path, long_text=300).count() == 2
+
+
 def test_no_documents(spark, path):
     assert encode_texts(spark.createDataFrame([], "doc_id long, text string"), path).collect() == []

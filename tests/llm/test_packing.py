@@ -79,6 +79,16 @@ def test_ids_of_all_latin_letters_and_odd_signs():
         assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, ascii(text)
 
 
+def test_column_names_of_any_kind(spark):
+    names = ["each", "length", "offset", "lot", "_lot", "n", "number", "size", "row"]
+    pieces = spark.createDataFrame([tuple([n, 3 + n % 5, *[n] * 7]) for n in range(50)], ", ".join(f"{c} long" for c in names))
+    packed = pack_pieces(pieces, capacity=20)
+    assert packed.columns == [c for c in names if c != "offset"] + ["sequence_id", "offset"]
+    rows = packed.collect()
+    check_sequences(rows, 20)
+    assert sorted((r["each"], r["length"], r["row"]) for r in rows) == [(n, 3 + n % 5, n) for n in range(50)]
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], "doc_id long, length long")
     assert pack_pieces(empty).collect() == []

@@ -90,3 +90,9 @@ def test_no_documents(spark):
 def test_long_text():
     text = "Some words and more " * 40_000
     assert fingerprint(text) == fingerprint(text.upper())
+
+
+def test_column_names_of_any_kind(spark):
+    rows = [(1, "one two three four", 5, 6), (2, "one two three four", 7, 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _other int, other int")
+    assert [tuple(r) for r in drop_near_copies(docs).collect()] == rows[:1]

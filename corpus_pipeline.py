@@ -4,7 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and
 the folder of tables, and returns the documents it keeps; the last returns
 their places in training sequences.  ``run`` writes every stage's result to
 the session's checkpoint folder and reads it back for the next, so a lost
-executor repeats one stage at most.
+executor repeats one stage at most.  Whoever writes the sequences needs the
+texts that were packed: ``run`` stores them where ``texts_path`` says.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from postlens.llm.queries import GOOD_FROM
 from postlens.llm.samples import held_out
 from postlens.llm.secrets import mask_secrets
 from postlens.llm.simhash import drop_near_copies
-from postlens.session import scratch_path
+from postlens.session import remove_scratch, scratch_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -65,11 +66,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the folder's documents."""
+def run(spark: SparkSession, folder: str, texts_path: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents.
+
+    With ``texts_path``, the documents that were packed stay there as Parquet,
+    cleaned as they are.  A piece holds the tokens from ``start`` on of the
+    document with its ``doc_id``.  What other stages wrote is removed once the
+    next stage is done.
+    """
     docs = spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
+    before = None
     for number, (_, stage) in enumerate(STAGES):
-        path = scratch_path(spark, f"corpus-{number}")
+        keep = texts_path if number == len(STAGES) - 2 else None
+        path = keep or scratch_path(spark, f"corpus-{number}")
         stage(spark, docs, folder).write.parquet(path)
         docs = spark.read.parquet(path)
+        if before:
+            remove_scratch(spark, before)
+        before = None if keep else path
     return docs

@@ -419,7 +419,7 @@ def k_sweep_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Bumped whenever the layout of saved streaming state changes, so a run
 # never resumes from state written in an older layout.
-STATE_LAYOUT = 6
+STATE_LAYOUT = 7
 
 # Files of the posts table that one micro-batch reads at most.
 STREAM_FILES = 1000

@@ -35,6 +35,7 @@ from postlens.operators.features import DOC_KEY
 from postlens.operators.joins import join_split_hot_keys
 from postlens.session import default_parallelism
 from postlens.sources.posts import POST_LEVEL_COLUMNS, REQUIRED_POST_COLUMNS, require_columns
+from postlens.sources.tables import read_if_present
 from postlens.streaming.source import BatchLog, latest_per_key, run_to_end
 
 DEFAULT_DECAY = 0.9
@@ -85,9 +86,8 @@ def user_post_counts_stream(
 
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(write), f"{base}/checkpoint")
     schema = "username string, image_count bigint, _batch long"
-    try:
-        updates = spark.read.option("recursiveFileLookup", "true").parquet(f"{base}/updates")
-    except Exception:
+    updates = read_if_present(spark, f"{base}/updates/*", schema)
+    if updates is None:
         updates = spark.createDataFrame([], schema)
     return latest_per_key(updates, ["username"], "_batch").select("username", "image_count")
 
@@ -103,10 +103,8 @@ def accounts_stream(stream: DataFrame, base: str) -> DataFrame:
         batch.write.mode("overwrite").parquet(f"{base}/rows/batch-{batch_id:012d}")
 
     run_to_end(rows.writeStream.outputMode("append").foreachBatch(write), f"{base}/checkpoint")
-    try:
-        return spark.read.option("recursiveFileLookup", "true").schema(schema).parquet(f"{base}/rows")
-    except Exception:
-        return spark.createDataFrame([], schema)
+    seen = read_if_present(spark, f"{base}/rows/*", schema)
+    return spark.createDataFrame([], schema) if seen is None else seen
 
 
 def _token_terms(docs: DataFrame, tokens) -> DataFrame:
@@ -222,7 +220,12 @@ class SampleStream:
             )
 
         if self.kmeans_k:
-            self._update_centres(emitted, prev, batch_id)
+            new_words = log.spark.read.schema(WORDS_DDL).parquet(f"{self.base}/state/words/delta-{batch_id:012d}")
+            words = _merge_counts(
+                log.merged("words", prev, WORDS_DDL, _summed(["value"], "count")), new_words, ["value"], "count"
+            )
+            self._update_centres(emitted, features.vocabulary(words.persist()), prev, batch_id)
+            words.unpersist()
 
         snapshot = batch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1
         if snapshot:
@@ -235,17 +238,20 @@ class SampleStream:
                 log.write_snapshot(name, batch_id, combine(state))
         log.commit(batch_id, snapshot=snapshot)
 
-    def _update_centres(self, emitted: DataFrame, prev: int | None, batch_id: int) -> None:
+    def _update_centres(
+        self, emitted: DataFrame, vocab: DataFrame, prev: int | None, batch_id: int
+    ) -> None:
         """Mini-batch k-means step with exponential forgetting.
 
-        Each centre keeps a weight; before a batch is added the weight is
+        A post's vector counts its tokens that are terms of ``vocab``, the
+        vocabulary of the sample so far.  Each centre keeps a weight; before a batch is added the weight is
         multiplied by ``decay``.  A centre moves to the weighted mean of its
         old position and the batch rows nearest to it.  The first batch
         seeds the centres with k of its documents chosen by hash.
         """
         log = self.log
         docs = features.sample_documents(emitted)
-        terms = _token_terms(docs, raw_tokens("desc_image")).persist()
+        terms = features.document_terms(docs, vocab).persist()
         centres = log.state("centres", prev, "cluster int, term string, weight double")
         weights = log.state("centre_weights", prev, "cluster int, mass double")
         if centres.limit(1).count() == 0:

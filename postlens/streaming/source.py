@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postlens.sources.tables import read_if_present
+
 
 def posts_stream(
     spark: SparkSession,
@@ -59,11 +61,8 @@ class BatchLog:
 
     def _marks(self) -> dict[int, bool]:
         """Committed batch ids, each with whether it wrote snapshots."""
-        try:
-            marks = self.spark.read.option("recursiveFileLookup", "true").parquet(
-                f"{self.base}/_committed"
-            )
-        except Exception:
+        marks = read_if_present(self.spark, f"{self.base}/_committed/*")
+        if marks is None:
             return {}
         return {int(r["batch"]): bool(r["snapshot"]) for r in marks.collect()}
 

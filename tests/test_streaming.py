@@ -10,6 +10,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from postlens.operators.features import vocabulary
 from postlens.plans.oracles import oracle_queries
 from postlens.streaming.jobs import (
     SampleStream,
@@ -102,6 +103,7 @@ def test_streaming_kmeans_keeps_k_centres(spark, split):
     clusters = {r["cluster"] for r in centres.select("cluster").distinct().collect()}
     assert clusters and clusters <= set(range(8))
     assert centres.filter("weight <= 0").count() == 0
+    assert centres.join(vocabulary(job.word_counts()), "term", "left_anti").count() == 0
     assert os.path.isdir(base)
     drift = job.centre_drift().collect()
     assert all(r["shift"] >= 0 for r in drift)

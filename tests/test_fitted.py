@@ -142,6 +142,13 @@ def test_point_fits_match_brute_force(spark, data_root):
         assert ((c >= lo - 1e-9) & (c <= hi + 1e-9)).all()
 
 
+def test_point_sweep_counts_points_not_ids(spark):
+    x = np.array([[0.0, 0.0], [0.0, 2.0], [10.0, 0.0], [10.0, 3.0], [11.0, 1.0]])
+    points = spark.createDataFrame([(n // 2, p.tolist()) for n, p in enumerate(x)], "id bigint, features array<double>")
+    row = kmeans.point_sweep(points, 2, 2).first()
+    assert row["silhouette"] == pytest.approx(_silhouette(x, x[:, 0] > 5), abs=1e-6)
+
+
 def test_distinct_word_estimate_within_two_percent(spark, data_root):
     from postlens.operators import cohort, sketches, words
 

@@ -250,7 +250,8 @@ class SampleStream:
         seeds the centres with k of its documents chosen by hash.
         """
         log = self.log
-        docs = features.sample_documents(emitted)
+        # Read by every step below: kept, so the captions are shuffled once.
+        docs = features.sample_documents(emitted).persist()
         terms = features.document_terms(docs, vocab).persist()
         centres = log.state("centres", prev, "cluster int, term string, weight double")
         weights = log.state("centre_weights", prev, "cluster int, mass double")
@@ -274,10 +275,11 @@ class SampleStream:
                 log.write_state("centres", batch_id, centres)
                 log.write_state("centre_weights", batch_id, weights)
                 terms.unpersist()
+                docs.unpersist()
                 return
         log.write_state("centres_before", batch_id, centres)
         labels = sorted(int(r["cluster"]) for r in weights.select("cluster").collect())
-        labelled = vectors.nearest_centres(docs, terms, centres, labels=labels)
+        labelled = vectors.nearest_centres(docs, terms, centres, labels=labels).persist()
         sums = vectors.cluster_sums(labelled, terms)
         sizes = labelled.groupBy("cluster").agg(F.sum("copies").cast("double").alias("m"))
         mass = (
@@ -308,7 +310,8 @@ class SampleStream:
         )
         log.write_state("centres", batch_id, moved)
         log.write_state("centre_weights", batch_id, mass.select("cluster", "mass"))
-        terms.unpersist()
+        for kept in (labelled, terms, docs):
+            kept.unpersist()
 
     # -- running and reading ---------------------------------------------
 

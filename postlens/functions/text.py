@@ -27,6 +27,7 @@ ASCII_WS = r"[ \t\n\x0B\f\r]"
 
 _NOT_LETTER_OR_WS = r"[^a-zA-Z \t\n\x0B\f\r]"
 _EDGE_WS = r"\A[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+\z"
+_BETWEEN_WORDS = r"[\t\n\x0B\f\r]* [ \t\n\x0B\f\r]*"
 _TRAILING_WS = r"[ \t\n\x0B\f\r]+\z"
 
 
@@ -60,8 +61,8 @@ def profile_words(c: Column | str) -> Column:
 def dictionary_words(c: Column | str) -> Column:
     """Words of a caption as the word dictionary counts them: split at
     single spaces, strip each piece, drop empty pieces."""
-    pieces = F.transform(profile_words(c), strip_ascii_ws)
-    return F.filter(pieces, lambda w: w != F.lit(""))
+    # White space with a space in it ends a word; any other stays inside.
+    return F.array_remove(F.split(clean_caption(c), _BETWEEN_WORDS, -1), "")
 
 
 def raw_tokens(c: Column | str) -> Column:

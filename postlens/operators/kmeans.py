@@ -309,6 +309,40 @@ def nearest_point_centres(points: DataFrame, centres: list[list[float]]) -> Data
     return near.select("id", "near.cluster", "near.distance")
 
 
+def nearest_vector_centre(vector: Column, centres: FittedCentres, terms: list[str]) -> Column:
+    """The label of the nearest centre to a sparse vector of counts over
+    ``terms``, ties to the lowest label.
+
+    The centres, at most k times the vocabulary cap values, go to every task.
+    """
+    with arrow_transfers(centres.table.sparkSession):
+        table = centres.table.select("cluster", "term", "weight").toPandas()
+    labels = np.array(sorted({*centres.labels, *table["cluster"]}), "int32")
+    weights = np.zeros((max(1, len(terms)), len(labels)))
+    places = table["term"].map({term: n for n, term in enumerate(terms)})
+    known = places.notna()
+    weights[places[known].astype(int), np.searchsorted(labels, table["cluster"][known])] = table["weight"][known]
+    squares = np.zeros(len(labels))
+    np.add.at(squares, np.searchsorted(labels, table["cluster"]), table["weight"] ** 2)
+
+    @F.arrow_udf("int")
+    def nearest(found: pa.Array) -> pa.Array:
+        sizes = found.field("indices").value_lengths().to_numpy(zero_copy_only=False)
+        terms_ = found.field("indices").flatten().to_numpy()
+        counts = found.field("values").flatten().to_numpy()[:, None]
+        sums = np.zeros((len(found), len(labels) + 1))
+        filled = sizes > 0
+        if filled.any():
+            # Dot products with all centres, and the squared norm.
+            parts = np.hstack([weights[terms_] * counts, counts**2])
+            sums[filled] = np.add.reduceat(parts, (np.cumsum(sizes) - sizes)[filled], axis=0)
+        away = np.maximum(0, sums[:, -1:] + squares - 2 * sums[:, :-1])
+        near = away - away.min(axis=1, keepdims=True) <= away * vectors.TIE_TOLERANCE
+        return pa.array(labels[near.argmax(axis=1)])
+
+    return nearest(F.unwrap_udt(vector))
+
+
 def prepare_points(points: DataFrame) -> DataFrame:
     """Points as vectors in a fixed order, persisted for repeated fits."""
     fit_input = ordered_for_fit(point_vectors(points), ["id"]).persist()

@@ -66,13 +66,14 @@ def _with_dots(
 
 def _first_min(values: Column, labels: Column) -> tuple[Column, Column]:
     """(label, value) of the smallest value, lowest label among near-ties."""
-    vmin = F.array_min(values)
-    within = F.zip_with(
-        values, labels, lambda v, lab: F.when(v - vmin <= F.abs(v) * TIE_TOLERANCE, lab)
-    )
-    label = F.array_min(within)
-    pos = F.array_position(labels, label)
-    return label, F.element_at(values, pos.cast("int"))
+    # The smallest value is found once per row, not once per element.
+    label = F.transform(
+        F.array(F.array_min(values)),
+        lambda vmin: F.array_min(
+            F.zip_with(values, labels, lambda v, lab: F.when(v - vmin <= F.abs(v) * TIE_TOLERANCE, lab))
+        ),
+    )[0]
+    return label, F.element_at(values, F.array_position(labels, label).cast("int"))
 
 
 def nearest_centres(

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from postlens.functions.text import raw_tokens
 from postlens.operators import cohort, features, kmeans, vectors
-from postlens.operators.features import DOC_KEY
 from postlens.operators.matching import renumber
 from postlens.plans import topics
 from postlens.session import materialize
@@ -71,14 +70,14 @@ def label_posts(posts: DataFrame, model: TopicModel) -> DataFrame:
     """Every non-blank row of ``posts`` with its nearest topic as ``cluster``.
 
     Ties go to the lowest label.  Posts with equal captions get equal labels.
+    Each row is labelled where it is read; nothing is shuffled.
     """
-    rows = cohort.nonblank_posts(posts)
-    docs = features.sample_documents(rows)
-    terms = features.document_terms(docs, model.vocabulary)
-    near = vectors.nearest_centres(docs, terms, model.centres.table, labels=model.centres.labels)
-    keyed = rows.drop("cluster").withColumn("text_key", F.xxhash64("desc_image"))
     kept = [c for c in posts.columns if c.lower() != "cluster"]
-    return keyed.join(near.select(*DOC_KEY, "cluster"), DOC_KEY).select(*kept, "cluster")
+    terms = features.ordered_terms(model.vocabulary)
+    rows = cohort.nonblank_posts(posts).select(F.struct(*kept).alias("row"), "desc_image")
+    counted = features.vector_column(rows, terms)
+    label = kmeans.nearest_vector_centre(F.col("features"), model.centres, terms)
+    return counted.select("row.*", label.alias("cluster"))
 
 
 def recluster_posts(clustered: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -91,6 +91,13 @@ def test_saved_model_labels_other_posts(spark, posts, tmp_path):
     assert [r.id for r in models.label_posts(made, model).collect()] == [1]
 
 
+def test_labelling_shuffles_nothing(spark, posts, tmp_path):
+    store = TableSet(spark, str(tmp_path))
+    model = models.load_model(store, models.fit_model(posts, store, k=2))
+    plan = models.label_posts(posts, model)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
 def test_empty_sample_is_an_error(spark, tmp_path):
     few = made_posts(spark, [(1, "ana", "dog")])
     with pytest.raises(EmptySampleError):

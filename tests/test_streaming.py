@@ -110,6 +110,22 @@ def test_streaming_kmeans_keeps_k_centres(spark, split):
     assert {r["batch"] for r in drift} <= set(range(PARTS)) and drift
 
 
+def test_centre_updates_keep_the_documents_of_a_batch(spark, split, monkeypatch):
+    """Every step of an update reads kept documents, so captions move once."""
+    import postlens.streaming.jobs as jobs
+
+    kept, nearest = [], jobs.vectors.nearest_centres
+
+    def watched(docs, *args, **options):
+        kept.append(docs.storageLevel.useMemory)
+        return nearest(docs, *args, **options)
+
+    monkeypatch.setattr(jobs.vectors, "nearest_centres", watched)
+    _, folder, schema = split
+    SampleStream(spark, tempfile.mkdtemp(prefix="stream-"), schema, kmeans_k=2).run(_stream(spark, folder, schema))
+    assert kept and all(kept)
+
+
 def test_registered_streams_read_folders(spark, data_root):
     """A table stored as a folder of files gives what its batch query gives."""
     from postlens.plans import catalog

@@ -3,6 +3,10 @@ the laws a fit must obey."""
 
 from __future__ import annotations
 
+import subprocess
+import sys
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -122,6 +126,48 @@ def test_k_sweep_restarts_where_it_stopped(spark, data_root, tmp_path):
         assert r["silhouette"] is None or -1 <= r["silhouette"] <= 1
 
 
+def test_k_sweep_scores_each_k_like_a_single_fit(corpus):
+    swept = {r["k"]: r for r in topics.k_sweep(corpus.posts, 2, 5).collect()}
+    for k in (2, 5):
+        single = topics.fit_and_score(corpus, k)[1].first()
+        assert swept[k]["wssse"] == pytest.approx(single["wssse"], rel=1e-9)
+        assert swept[k]["silhouette"] == pytest.approx(single["silhouette"], abs=1e-9)
+
+
+@pytest.mark.parametrize("caption", ["same words", "123 !!"])
+def test_k_sweep_of_equal_captions_has_no_silhouette(spark, data_root, caption):
+    schema = spark.read.parquet(f"{data_root}/sf0.001/posts.parquet").schema
+    row = dict.fromkeys(schema.names) | {"username": "a", "desc_image": caption}
+    posts = spark.createDataFrame([row | {"id": n} for n in range(30)], schema)
+    assert [tuple(r) for r in topics.k_sweep(posts, 2, 2).collect()] == [(2, 0.0, None)]
+
+
+# 400 posts of one user with 20,000 words, made up for the test.
+WIDE_SWEEP = """
+import sys
+from pyspark.sql import SparkSession, functions as F
+from postlens.plans import topics
+
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+         .config("spark.sql.shuffle.partitions", "2").config("spark.driver.maxResultSize", "1m")
+         .config("spark.checkpoint.dir", sys.argv[1]).getOrCreate())
+numbers = F.sequence(F.col("id") * 50, F.col("id") * 50 + 49)
+words = F.transform(numbers, lambda n: F.translate(n.cast("string"), "0123456789", "abcdefghij"))
+empty = [F.lit(None).cast("string").alias(c) for c in ("source_image", "created_at", "updated_at")]
+posts = spark.range(400).select("id", F.lit("a").alias("username"), F.array_join(words, " ").alias("desc_image"), *empty)
+assert topics.k_sweep(posts, 20, 20).first()["wssse"] > 0
+"""
+
+
+def test_k_sweep_keeps_cluster_sums_off_the_driver(tmp_path):
+    # The sums of 20 clusters over 20,000 words take 3 MB, more than the driver accepts here.
+    root = Path(__file__).parents[1]
+    run = subprocess.run(
+        [sys.executable, "-c", WIDE_SWEEP, str(tmp_path)], cwd=root, capture_output=True, text=True, timeout=600
+    )
+    assert run.returncode == 0, run.stderr[-2000:]
+
+
 def test_point_fits_match_brute_force(spark, data_root):
     points = spark.read.parquet(f"{data_root}/sf0.001/feature_points.parquet")
     rows = points.orderBy("id").collect()
